@@ -38,10 +38,10 @@ def parse_party_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     parsed = lines.select(*keep, clean_line(line_col).alias("_clean"), parts.alias("_f"))
     return parsed.where((F.col("_clean") != "") & (F.size("_f") == 4)).select(
         *keep,
-        _nullable(F.col("_f")[0]).alias("party_id"),
-        _nullable(F.col("_f")[1]).alias("valid_from"),
-        _nullable(F.col("_f")[2]).alias("record_type"),
-        _nullable(F.col("_f")[3]).alias("name"))
+        _nullable(F.get(F.col("_f"), 0)).alias("party_id"),
+        _nullable(F.get(F.col("_f"), 1)).alias("valid_from"),
+        _nullable(F.get(F.col("_f"), 2)).alias("record_type"),
+        _nullable(F.get(F.col("_f"), 3)).alias("name"))
 
 
 def party_line_rejects(lines: DataFrame, line_col: str = "line") -> DataFrame:
