@@ -94,6 +94,27 @@ def top_rated(ratings: DataFrame, movies: DataFrame, k: int = 20, minimum: int =
     return best.select("position", "movie_id", "title", "avg_rating", "n_ratings")
 
 
+def top_rated_shrunk(ratings: DataFrame, movies: DataFrame, k: int = 20,
+                     prior_count: int = 40) -> DataFrame:
+    """Best catalog movies by a mean shrunk toward the overall mean.
+
+    ``shrunk_rating = (rating_sum + prior_count * overall_mean) / (n_ratings
+    + prior_count)``: small samples move toward the overall mean instead of
+    being cut off by a hard minimum. The overall mean is a scalar subquery
+    over the per-movie sums.
+    """
+    stats = movie_counts(ratings.where(F.col("rating").isNotNull())).drop("views")
+    overall = stats.agg(F.sum("rating_sum") / F.sum("n_ratings")).scalar()
+    scored = stats.join(_titles(movies), "movie_id", "inner").select(
+        "movie_id", "title", "n_ratings",
+        (F.col("rating_sum") / F.col("n_ratings")).alias("avg_rating"),
+        ((F.col("rating_sum") + F.lit(prior_count) * overall)
+         / (F.col("n_ratings") + F.lit(prior_count))).alias("shrunk_rating"))
+    best = top_k(scored, [F.desc("shrunk_rating"), F.asc("movie_id")], k)
+    return best.select("position", "movie_id", "title", "n_ratings", "avg_rating",
+                       "shrunk_rating")
+
+
 def least_viewed(ratings: DataFrame, movies: DataFrame, k: int = 10) -> DataFrame:
     """Ten catalog movies with the fewest views among those rated at least once."""
     views = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("views"))
@@ -168,6 +189,11 @@ def run_top_rated_all(spark: SparkSession, tables_dir: str) -> DataFrame:
                        text.mean_line("avg_rating", "movie_id", "title"))
 
 
+def run_top_rated_shrunk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = RatingTables.load(spark, tables_dir)
+    return top_rated_shrunk(t.ratings, t.movies)
+
+
 def run_least_viewed(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = RatingTables.load(spark, tables_dir)
     return least_viewed(t.ratings, t.movies)
@@ -236,6 +262,18 @@ SELECT CAST(row_number() OVER (ORDER BY avg_rating DESC, movie_id) AS INTEGER) A
 FROM s LEFT JOIN movie_catalog c USING (movie_id)
 """
 
+TOP_RATED_SHRUNK_SQL = """
+WITH s AS (SELECT movie_id, count(*) AS n, CAST(sum(rating) AS BIGINT) AS total
+           FROM movie_ratings WHERE rating IS NOT NULL GROUP BY movie_id),
+o AS (SELECT CAST(sum(total) AS DOUBLE) / sum(n) AS m FROM s),
+c AS (SELECT s.movie_id, c.title, s.n AS n_ratings, s.total / s.n AS avg_rating,
+             (s.total + 40 * o.m) / (s.n + 40) AS shrunk_rating
+      FROM s JOIN movie_catalog c USING (movie_id), o
+      ORDER BY shrunk_rating DESC, movie_id LIMIT 20)
+SELECT CAST(row_number() OVER (ORDER BY shrunk_rating DESC, movie_id) AS INTEGER) AS position,
+       movie_id, title, n_ratings, avg_rating, shrunk_rating FROM c
+"""
+
 LEAST_VIEWED_SQL = """
 WITH v AS (SELECT movie_id, count(*) AS views FROM movie_ratings GROUP BY movie_id),
 k AS (SELECT v.movie_id, c.title, v.views FROM v JOIN movie_catalog c USING (movie_id)
