@@ -23,14 +23,18 @@ from reelwise.session import join_path, new_work_dir
 from reelwise.sources.tables import RatingTables
 
 
-def report_lines(t: RatingTables, k_viewed: int = 10, k_rated: int = 20, minimum: int = 40,
-                 n_genres: int = 5) -> DataFrame:
-    """report, line_no and line of the three reports."""
-    stats = t.ratings.groupBy("movie_id").agg(
+def movie_report_stats(t: RatingTables) -> DataFrame:
+    """Views, rating count and mean per catalog movie: the input of both item reports."""
+    return t.ratings.groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("views"), F.count("rating").alias("n_ratings"),
         F.avg("rating").alias("avg_rating")).join(
-        t.movies.select("movie_id", "title"), "movie_id", "inner").persist(
-        StorageLevel.MEMORY_AND_DISK)
+        t.movies.select("movie_id", "title"), "movie_id", "inner")
+
+
+def report_lines(t: RatingTables, stats: DataFrame, k_viewed: int = 10, k_rated: int = 20,
+                 minimum: int = 40, n_genres: int = 5) -> DataFrame:
+    """report, line_no and line of the three reports; ``stats`` comes from
+    ``movie_report_stats``."""
     viewed = top_k(stats, [F.desc("views"), F.asc("movie_id")], k_viewed).select(
         F.lit("most_viewed").alias("report"), F.col("position").alias("line_no"),
         text.views_line("views", "movie_id", "title").alias("line"))
@@ -56,8 +60,12 @@ def write_report_suite(spark: SparkSession, tables_dir: str, out_dir: str) -> Da
     and return every written line. ``out_dir`` may not lie inside the inputs."""
     if _inside(out_dir, tables_dir) or _inside(tables_dir, out_dir):
         raise ValueError("the report folder must not overlap the input tables")
-    lines = materialize(report_lines(RatingTables.load(spark, tables_dir)),
-                        join_path(out_dir, "_lines"))
+    tables = RatingTables.load(spark, tables_dir)
+    stats = movie_report_stats(tables).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        lines = materialize(report_lines(tables, stats), join_path(out_dir, "_lines"))
+    finally:
+        stats.unpersist()
     for report in ("most_viewed", "top_rated", "segment_genres"):
         write_report(lines.where(F.col("report") == report), ["line_no"], F.col("line"),
                      join_path(out_dir, report))
