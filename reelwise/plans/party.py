@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from reelwise import schemas
 from reelwise.functions import text
+from reelwise.functions.time import utc_date
 from reelwise.operators.versions import asc, desc, first_by
 from reelwise.sources.tables import read_table
 
@@ -106,7 +107,7 @@ def party_late_arrivals(source: DataFrame) -> DataFrame:
     """Back-dated rows a daily resuming load never picks up: valid_from not after
     the greatest valid_from that arrived on an earlier day."""
     rows = source.where(F.col("valid_from").isNotNull()).withColumn(
-        "day", F.to_date("inserted_at"))
+        "day", utc_date("inserted_at"))
     positions = arrival_positions(rows)
     late = rows.join(positions, "day", "inner").where(F.col("valid_from") <= F.col("max_seen"))
     return late.select(text.unpad("party_id").alias("party_id"), "valid_from", "inserted_at",

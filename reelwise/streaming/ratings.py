@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise import schemas
+from reelwise.functions.time import utc_date
 from reelwise.streaming.landing import run_until_caught_up
 
 
@@ -34,7 +35,7 @@ def movie_views(ratings: DataFrame) -> DataFrame:
 
 def daily_ratings(ratings: DataFrame) -> DataFrame:
     """Running rows, ratings, sum and mean per UTC day of rating time."""
-    daily = ratings.groupBy(F.to_date("rated_at").alias("day")).agg(
+    daily = ratings.groupBy(utc_date("rated_at").alias("day")).agg(
         F.count(F.lit(1)).alias("views"), F.count("rating").alias("n_ratings"),
         F.sum("rating").cast("bigint").alias("rating_sum"))
     return daily.withColumn("avg_rating", F.try_divide(F.col("rating_sum").cast("double"),
