@@ -35,3 +35,17 @@ CASES = [
 def test_matches_sql(spark, request, tables, job, sql):
     tables_dir = request.getfixturevalue(tables)
     assert_same(job(spark, tables_dir), tables_dir, sql)
+
+
+def test_latest_rating_edge_rows(spark):
+    import datetime as dt
+
+    from reelwise import schemas
+    # made-up rows: a tie on time broken by rating, nulls lowest, a pre-1970 clock
+    t1, t2 = dt.datetime(2020, 5, 1, 12, 0, 0, 123456), dt.datetime(1969, 12, 31, 23, 59, 59)
+    rows = [(1, 1, None, t1), (1, 1, 3, t1), (1, 1, 5, dt.datetime(2019, 1, 1)),
+            (2, 2, None, t2), (2, 2, None, t2), (3, 3, -1, t2), (3, 3, 2147483647, t2)]
+    got = {(r.user_id, r.movie_id): (r.rating, r.rated_at, r.n_rows) for r in
+           activity.latest_rating_per_pair(spark.createDataFrame(rows, schemas.MOVIE_RATINGS))
+           .collect()}
+    assert got == {(1, 1): (3, t1, 3), (2, 2): (None, t2, 2), (3, 3): (2147483647, t2, 2)}
