@@ -69,6 +69,8 @@ def main(argv: list[str] | None = None) -> int:
     load.add_argument("--target-location", required=True)
     load.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     load.add_argument("--initial", default="1960-01-01")
+    load.add_argument("--num-partitions", type=int, default=1,
+                      help="parallel range queries on valid_from for the extract")
     args = parser.parse_args(argv)
     spark = build_session(master=args.master)
     if args.command == "run":
@@ -82,7 +84,8 @@ def main(argv: list[str] | None = None) -> int:
             options["password"] = os.environ[args.password_env]
         source = JdbcSource(url=args.url, table=args.source_table, options=options)
         target = ingest.WarehouseTable(args.target_table, args.target_location, fmt=args.format)
-        position = ingest.warehouse_load(spark, source.read(spark), target, args.initial)
+        position = ingest.warehouse_load_jdbc(spark, source, target, args.initial,
+                                              args.num_partitions)
         print(f"loaded rows after {position}")
     elif args.command == "stream-party":
         files.ingest_party_files(spark, args.landing, args.table, args.quarantine,

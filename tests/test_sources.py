@@ -67,3 +67,25 @@ def test_append_table_adds_rows(spark, sf0001):
     append_table(ratings, name)
     append_table(ratings, name)
     assert spark.table(name).count() == 2 * ratings.count()
+
+
+def test_partitioned_incremental_extract(spark, sf0001, scratch_dir):
+    from reelwise.plans import ingest
+    url = f"jdbc:derby:memory:inc_{uuid.uuid4().hex[:8]};create=true"
+    driver = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    rows = read_table(spark, sf0001, "party_source")
+    rows.write.format("jdbc").option("url", url).option("dbtable", "PARTY").options(
+        **driver).mode("overwrite").save()
+    source = JdbcSource(url=url, table="PARTY", options=driver)
+    extract = source.read_after(spark, "valid_from", "2015-06-30", num_partitions=3)
+    assert extract.rdd.getNumPartitions() == 3
+    want = rows.where(F.col("valid_from") > F.lit("2015-06-30").cast("date"))
+    assert rows_of(spark_rows(extract)) == rows_of(spark_rows(want))
+    assert source.read_after(spark, "valid_from", "2999-01-01", num_partitions=3).count() == 0
+    name = f"t_{uuid.uuid4().hex[:8]}"
+    target = ingest.WarehouseTable(name, os.path.join(scratch_dir, name))
+    ingest.warehouse_load_jdbc(spark, source, target, num_partitions=3)
+    first = target.read(spark).count()
+    ingest.warehouse_load_jdbc(spark, source, target, num_partitions=3)
+    assert target.read(spark).count() == first == rows.where(
+        F.col("valid_from") > F.lit("1960-01-01").cast("date")).count()
