@@ -30,7 +30,7 @@ def raw_genre_elements(genres: Column | str) -> Column:
 
 def release_year(title: Column | str) -> Column:
     """Four-digit year in the parentheses that end a title, ignoring trailing blanks."""
-    year = F.regexp_extract(F.rtrim(_c(title)), r"\(([0-9]{4})\)$", 1)
+    year = F.regexp_extract(F.rtrim(_c(title)), r"\(([0-9]{4})\)\z", 1)
     return F.when(year != F.lit(""), year.cast("int"))
 
 
@@ -92,4 +92,4 @@ def digits_to(col: Column | str, type_name: str) -> Column:
     """Text of ASCII digits as ``type_name``; other text, or a value that does
     not fit the type, gives null."""
     col = _c(col)
-    return F.when(col.rlike("^[0-9]+$"), col.try_cast(type_name))
+    return F.when(col.rlike(r"^[0-9]+\z"), col.try_cast(type_name))

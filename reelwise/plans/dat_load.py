@@ -130,3 +130,64 @@ WHERE len(f) = 5
   AND (f[3] = '' OR (regexp_full_match(f[3], '[0-9]+') AND TRY_CAST(f[3] AS INTEGER) IS NOT NULL))
   AND (f[4] = '' OR (regexp_full_match(f[4], '[0-9]+') AND TRY_CAST(f[4] AS INTEGER) IS NOT NULL))
 """
+
+# Every line decoded as the drop jobs do: ISO-8859-1 maps each byte to the
+# code point of the same value, written here through the hex form of the bytes.
+_DECODED_ALL = """
+WITH raw AS (SELECT file_name, line_no,
+  CASE WHEN file_name LIKE '%.latin1.%'
+       THEN coalesce(list_aggregate(list_transform(range(0, length(hex(line)), 2),
+              lambda i: chr(CAST(('0x' || substr(hex(line), i + 1, 2)) AS INTEGER))),
+              'string_agg', ''), '')
+       ELSE decode(line) END AS t0
+  FROM dat_lines),
+b AS (SELECT file_name, line_no,
+             CASE WHEN line_no = 1 AND starts_with(t0, chr(65279)) THEN t0[2:] ELSE t0 END AS t1
+      FROM raw),
+d AS (SELECT file_name, line_no,
+             CASE WHEN suffix(t1, chr(13)) THEN t1[1:length(t1) - 1] ELSE t1 END AS text FROM b)
+"""
+
+_JUDGED_ALL = _DECODED_ALL + """,
+k AS (SELECT *, regexp_extract(file_name, '^drops/(ratings|users|movies)/', 1) AS kind,
+             trim(text, ' ') = '' AS blank FROM d),
+f AS (SELECT *, string_split(CASE WHEN kind = 'movies' THEN text ELSE trim(text, ' ') END, '::')
+                AS f FROM k WHERE kind <> ''),
+j AS (SELECT *,
+  CASE WHEN blank THEN NULL
+       WHEN len(f) <> CASE kind WHEN 'ratings' THEN 4 WHEN 'users' THEN 5 ELSE 3 END
+            THEN 'field_count'
+       WHEN NOT (regexp_full_match(f[1], '[0-9]+') AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL
+                 AND CASE kind
+                   WHEN 'ratings' THEN regexp_full_match(f[2], '[0-9]+')
+                        AND TRY_CAST(f[2] AS BIGINT) IS NOT NULL
+                        AND (f[3] = '' OR (regexp_full_match(f[3], '[0-9]+')
+                                          AND TRY_CAST(f[3] AS INTEGER) IS NOT NULL))
+                        AND regexp_full_match(f[4], '[0-9]+') AND TRY_CAST(f[4] AS BIGINT) IS NOT NULL
+                   WHEN 'users' THEN (f[3] = '' OR (regexp_full_match(f[3], '[0-9]+')
+                                                   AND TRY_CAST(f[3] AS INTEGER) IS NOT NULL))
+                        AND (f[4] = '' OR (regexp_full_match(f[4], '[0-9]+')
+                                          AND TRY_CAST(f[4] AS INTEGER) IS NOT NULL))
+                   ELSE true END)
+            THEN 'bad_number' END AS reason
+  FROM f)
+"""
+
+DECODE_DAT_TEXT_SQL = _DECODED_ALL + "SELECT file_name, line_no, text FROM d"
+
+PARSE_MOVIE_LINES_SQL = _JUDGED_ALL + """
+SELECT file_name, line_no, CAST(f[1] AS BIGINT) AS movie_id, nullif(f[2], '') AS title,
+       nullif(f[3], '') AS genres
+FROM j WHERE kind = 'movies' AND NOT blank AND reason IS NULL
+"""
+
+DAT_LINE_REJECTS_SQL = _JUDGED_ALL + """
+SELECT file_name, line_no, kind, text, reason FROM j WHERE reason IS NOT NULL
+"""
+
+DAT_DROP_LOAD_SQL = _JUDGED_ALL + """
+SELECT file_name, kind, count(*) AS lines, count(*) FILTER (WHERE blank) AS blank,
+       count(*) FILTER (WHERE NOT blank AND reason IS NULL) AS loaded,
+       count(reason) AS rejected
+FROM j GROUP BY file_name, kind
+"""

@@ -125,7 +125,7 @@ def party_quality_summary(source: DataFrame) -> DataFrame:
         "padded": F.col("party_id").endswith(" ") | F.coalesce(F.col("name").endswith(" "),
                                                                F.lit(False)),
         "record_type_not_upper": F.col("record_type").isNull()
-        | ~F.col("record_type").rlike("^[A-Z]$"),
+        | ~F.col("record_type").rlike(r"^[A-Z]\z"),
         "null_or_empty_name": F.col("name").isNull() | (F.col("name") == ""),
     }
     sums = per_row.agg(

@@ -142,3 +142,13 @@ def test_export_round_trip(spark, sf001, scratch_dir):
     ratings = spark.read.parquet(os.path.join(sf001, "movie_ratings.parquet"))
     back = dat_load.export_ratings_text(spark, ratings, os.path.join(scratch_dir, "out"))
     assert rows_of(spark_rows(back)) == rows_of(spark_rows(ratings))
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_drop_jobs_match_sql(spark, request, tables):
+    tables_dir = request.getfixturevalue(tables)
+    for job, sql in ((dat_load.run_decode_dat_text, dat_load.DECODE_DAT_TEXT_SQL),
+                     (dat_load.run_parse_movie_lines, dat_load.PARSE_MOVIE_LINES_SQL),
+                     (dat_load.run_dat_line_rejects, dat_load.DAT_LINE_REJECTS_SQL),
+                     (dat_load.run_dat_drop_load, dat_load.DAT_DROP_LOAD_SQL)):
+        assert_same(job(spark, tables_dir), tables_dir, sql)
