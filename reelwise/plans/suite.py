@@ -1,8 +1,9 @@
 """The report suite: most viewed, top rated and segment genre lists in one run.
 
 The tables are loaded once. Both item reports come from one per-movie
-aggregation (views, rating count and mean), persisted because it is small and
-read twice; the segment report has its own per-(member, genre) aggregation.
+aggregation (views, rating count and mean), written once as a small table and
+read by both, so the fact table is scanned once for them; the segment report
+has its own per-(member, genre) aggregation.
 Each report is written as its own ordered text file and every written line
 is returned.
 """
@@ -11,7 +12,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -61,11 +61,8 @@ def write_report_suite(spark: SparkSession, tables_dir: str, out_dir: str) -> Da
     if _inside(out_dir, tables_dir) or _inside(tables_dir, out_dir):
         raise ValueError("the report folder must not overlap the input tables")
     tables = RatingTables.load(spark, tables_dir)
-    stats = movie_report_stats(tables).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        lines = materialize(report_lines(tables, stats), join_path(out_dir, "_lines"))
-    finally:
-        stats.unpersist()
+    stats = materialize(movie_report_stats(tables), join_path(out_dir, "_movie_stats"))
+    lines = materialize(report_lines(tables, stats), join_path(out_dir, "_lines"))
     for report in ("most_viewed", "top_rated", "segment_genres"):
         write_report(lines.where(F.col("report") == report), ["line_no"], F.col("line"),
                      join_path(out_dir, report))
