@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 
-from reelwise.session import join_path
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
@@ -28,7 +27,3 @@ def write_report(df: DataFrame, order: list[Column | str], line: Column, path: s
        .sortWithinPartitions(*order)
        .select("value")
        .write.mode("overwrite").text(path))
-
-
-def report_dir(work_dir: str, name: str) -> str:
-    return join_path(work_dir, name)

@@ -7,7 +7,6 @@ import re
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from reelwise.plans import dat_load
 from reelwise.sources import dat
