@@ -16,6 +16,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def sort_descending(df: DataFrame, metric: str, key: str) -> DataFrame:
+    """Whole result ordered by ``metric`` descending, ties by ``key`` ascending.
+
+    A distributed sort (range partitioning on the sort keys); use ``top_k``
+    when only the first rows are needed.
+    """
+    return df.orderBy(F.desc(metric), F.asc(key))
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int,
           position: str = "position") -> DataFrame:
     """The first ``k`` rows by ``order``, numbered 1..k in a ``position`` column.

@@ -95,6 +95,13 @@ def segment_genre_means(users: DataFrame, ratings: DataFrame, movies: DataFrame)
                           "avg_rating", "n_ratings")
 
 
+def sorted_segment_means(means: DataFrame) -> DataFrame:
+    """Per-code means in report order: occupation code and age code ascending as
+    numbers (nulls last), then mean rating descending (nulls last), then genres."""
+    return means.orderBy(F.asc_nulls_last("occupation_code"), F.asc_nulls_last("age_code"),
+                         F.desc_nulls_last("avg_rating"), F.asc_nulls_last("genres"))
+
+
 def most_viewed_by_segment(ratings: DataFrame, users: DataFrame, movies: DataFrame,
                            n: int = 5) -> DataFrame:
     """Per (occupation, age band), the ``n`` most-viewed catalog movies."""

@@ -49,3 +49,17 @@ def test_latest_rating_edge_rows(spark):
            activity.latest_rating_per_pair(spark.createDataFrame(rows, schemas.MOVIE_RATINGS))
            .collect()}
     assert got == {(1, 1): (3, t1, 3), (2, 2): (None, t2, 2), (3, 3): (2147483647, t2, 2)}
+
+
+def test_report_orders(spark, sf001):
+    from reelwise.operators.ranking import sort_descending
+    from reelwise.plans import reports
+    from reelwise.sources.tables import RatingTables
+    t = RatingTables.load(spark, sf001)
+    means = [(r.occupation_code, r.age_code, r.avg_rating) for r in segments.sorted_segment_means(
+        segments.segment_genre_means(t.users, t.ratings, t.movies)).collect()]
+    key = [((o is None, o), (a is None, a), (m is None, -(m or 0))) for o, a, m in means]
+    assert key == sorted(key)
+    stats = [(r.views, r.movie_id) for r in
+             sort_descending(reports.movie_counts(t.ratings), "views", "movie_id").collect()]
+    assert stats == sorted(stats, key=lambda x: (-x[0], x[1]))
