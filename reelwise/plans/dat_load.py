@@ -17,8 +17,14 @@ from reelwise.sources import dat
 from reelwise.sources.tables import read_table
 
 
+def drop_lines(lines: DataFrame) -> DataFrame:
+    """Lines of files in one of the three drop folders (ratings, users, movies)."""
+    return lines.where(dat.kind_of("file_name") != "")
+
+
 def _judged(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dat.judged_lines(dat.decode_dat_lines(read_table(spark, tables_dir, "dat_lines")))
+    lines = drop_lines(read_table(spark, tables_dir, "dat_lines"))
+    return dat.judged_lines(dat.decode_dat_lines(lines))
 
 
 def file_load_report(judged: DataFrame) -> DataFrame:
@@ -33,7 +39,7 @@ def file_load_report(judged: DataFrame) -> DataFrame:
 def load_drops(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
     """Write typed ratings, members and movies tables and a quarantine of
     rejected lines under ``out_dir``; return the per-file report."""
-    judged = materialize(dat.judged_lines(dat.decode_dat_lines(lines)),
+    judged = materialize(dat.judged_lines(dat.decode_dat_lines(drop_lines(lines))),
                          join_path(out_dir, "judged"))
     dat.parse_rating_lines(judged).write.mode("overwrite").parquet(join_path(out_dir, "ratings"))
     dat.parse_user_lines(judged).write.mode("overwrite").parquet(join_path(out_dir, "members"))

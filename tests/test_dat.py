@@ -151,3 +151,12 @@ def test_drop_jobs_match_sql(spark, request, tables):
                      (dat_load.run_dat_line_rejects, dat_load.DAT_LINE_REJECTS_SQL),
                      (dat_load.run_dat_drop_load, dat_load.DAT_DROP_LOAD_SQL)):
         assert_same(job(spark, tables_dir), tables_dir, sql)
+
+
+def test_files_outside_drop_folders_are_not_loaded(spark, scratch_dir):
+    # made-up lines: one rating drop and one file in an unrelated folder
+    rows = [("drops/ratings/r.dat", 1, b"1::2::3::4"), ("other/notes.txt", 1, b"1::2::3::4")]
+    lines = spark.createDataFrame(rows, "file_name string, line_no int, line binary")
+    report = dat_load.load_drops(spark, lines, os.path.join(scratch_dir, "load")).collect()
+    assert [(r.file_name, r.kind, r.lines, r.loaded) for r in report] == [
+        ("drops/ratings/r.dat", "ratings", 1, 1)]
