@@ -44,3 +44,12 @@ def test_prediction_beats_mean_on_held_out_ratings(spark, sf001):
     assert recs.join(train, ["user_id", "movie_id"]).count() == 0
     per_user = recs.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"), F.max("rank").alias("m"))
     assert per_user.where((F.col("n") != 5) | (F.col("m") != 5)).count() == 0
+
+
+def test_held_out_accuracy_report(spark, sf001):
+    t = RatingTables.load(spark, sf001)
+    rows = {r.age_band: r for r in
+            recommend.held_out_accuracy(spark, t.ratings, t.movies, t.users).collect()}
+    overall = rows["all"]
+    assert overall.n_test == sum(r.n_test for band, r in rows.items() if band != "all")
+    assert overall.n_test > 0 and overall.rmse < overall.baseline_rmse
