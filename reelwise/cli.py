@@ -52,12 +52,16 @@ def main(argv: list[str] | None = None) -> int:
         s.add_argument("--quarantine", required=True)
         s.add_argument("--checkpoint", required=True)
         s.add_argument("--max-files-per-trigger", type=int, default=None)
+        s.add_argument("--interval", default=None,
+                       help="keep running, e.g. '1 hour'; without it, catch up and stop")
     for name in ("stream-movie-views", "stream-daily-ratings", "stream-rating-dedup"):
         s = sub.add_parser(name, help="keep a rating stream result current")
         s.add_argument("--landing", required=True)
         s.add_argument("--table", required=True)
         s.add_argument("--checkpoint", required=True)
         s.add_argument("--max-files-per-trigger", type=int, default=None)
+        s.add_argument("--interval", default=None,
+                       help="keep running, e.g. '1 hour'; without it, catch up and stop")
     load = sub.add_parser("warehouse-load", help="resume the party history load from JDBC")
     load.add_argument("--url", required=True)
     load.add_argument("--source-table", required=True)
@@ -87,17 +91,19 @@ def main(argv: list[str] | None = None) -> int:
         position = ingest.warehouse_load_jdbc(spark, source, target, args.initial,
                                               args.num_partitions)
         print(f"loaded rows after {position}")
-    elif args.command == "stream-party":
-        files.ingest_party_files(spark, args.landing, args.table, args.quarantine,
-                                 args.checkpoint, args.max_files_per_trigger)
-    elif args.command == "stream-rating-drops":
-        files.ingest_rating_drops(spark, args.landing, args.table, args.quarantine,
-                                  args.checkpoint, args.max_files_per_trigger)
+    elif args.command in ("stream-party", "stream-rating-drops"):
+        job = (files.ingest_party_files if args.command == "stream-party"
+               else files.ingest_rating_drops)
+        query = job(spark, args.landing, args.table, args.quarantine, args.checkpoint,
+                    args.max_files_per_trigger, args.interval)
+        query.awaitTermination()
     else:
         job = {"stream-movie-views": ratings.keep_movie_views,
                "stream-daily-ratings": ratings.keep_daily_ratings,
                "stream-rating-dedup": ratings.append_distinct}[args.command]
-        job(spark, args.landing, args.table, args.checkpoint, args.max_files_per_trigger)
+        query = job(spark, args.landing, args.table, args.checkpoint,
+                    args.max_files_per_trigger, args.interval)
+        query.awaitTermination()
     return 0
 
 

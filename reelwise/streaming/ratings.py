@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from reelwise import schemas
 from reelwise.functions.time import utc_date
-from reelwise.streaming.landing import run_until_caught_up
+from reelwise.streaming.landing import start
 
 
 def rating_stream(spark: SparkSession, landing_dir: str,
@@ -53,38 +54,40 @@ def _overwrite_snapshot(table_dir: str):
     return write
 
 
-def keep_aggregate_current(aggregate: DataFrame, table_dir: str, checkpoint_dir: str) -> None:
+def keep_aggregate_current(aggregate: DataFrame, table_dir: str, checkpoint_dir: str,
+                           interval: str | None = None) -> StreamingQuery:
     """Run a streaming aggregate over everything landed so far and replace the
     result table after each micro-batch (complete output of bounded state)."""
-    query = (aggregate.writeStream.outputMode("complete")
-             .foreachBatch(_overwrite_snapshot(table_dir))
-             .option("checkpointLocation", checkpoint_dir)
-             .trigger(availableNow=True).start())
-    run_until_caught_up(query)
+    return start(aggregate.writeStream.outputMode("complete")
+                 .foreachBatch(_overwrite_snapshot(table_dir))
+                 .option("checkpointLocation", checkpoint_dir), interval)
 
 
 def append_distinct(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
-                    max_files_per_trigger: int | None = None) -> None:
+                    max_files_per_trigger: int | None = None,
+                    interval: str | None = None) -> StreamingQuery:
     """Append each new distinct rating row once to a Parquet table (exactly
     once through the file sink's log; a restart re-emits nothing)."""
-    query = (distinct_ratings(rating_stream(spark, landing_dir, max_files_per_trigger))
-             .writeStream.outputMode("append").format("parquet")
-             .option("path", table_dir).option("checkpointLocation", checkpoint_dir)
-             .trigger(availableNow=True).start())
-    run_until_caught_up(query)
+    return start(distinct_ratings(rating_stream(spark, landing_dir, max_files_per_trigger))
+                 .writeStream.outputMode("append").format("parquet")
+                 .option("path", table_dir).option("checkpointLocation", checkpoint_dir),
+                 interval)
 
 
 def keep_movie_views(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
-                     max_files_per_trigger: int | None = None) -> None:
-    keep_aggregate_current(movie_views(rating_stream(spark, landing_dir, max_files_per_trigger)),
-                           table_dir, checkpoint_dir)
+                     max_files_per_trigger: int | None = None,
+                     interval: str | None = None) -> StreamingQuery:
+    return keep_aggregate_current(
+        movie_views(rating_stream(spark, landing_dir, max_files_per_trigger)),
+        table_dir, checkpoint_dir, interval)
 
 
 def keep_daily_ratings(spark: SparkSession, landing_dir: str, table_dir: str,
-                       checkpoint_dir: str, max_files_per_trigger: int | None = None) -> None:
-    keep_aggregate_current(
+                       checkpoint_dir: str, max_files_per_trigger: int | None = None,
+                       interval: str | None = None) -> StreamingQuery:
+    return keep_aggregate_current(
         daily_ratings(rating_stream(spark, landing_dir, max_files_per_trigger)),
-        table_dir, checkpoint_dir)
+        table_dir, checkpoint_dir, interval)
 
 
 # ------------------------------------------------- reference SQL (DuckDB)
