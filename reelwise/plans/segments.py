@@ -104,13 +104,19 @@ def sorted_segment_means(means: DataFrame) -> DataFrame:
 
 def most_viewed_by_segment(ratings: DataFrame, users: DataFrame, movies: DataFrame,
                            n: int = 5) -> DataFrame:
-    """Per (occupation, age band), the ``n`` most-viewed catalog movies."""
+    """Per (occupation, age band), the ``n`` most-viewed catalog movies.
+
+    Views per (member, movie) hardly shrink the data, so rows are joined to
+    their member's segment first and counted per (segment, movie) with a
+    partial aggregate; the one large shuffle is the member join (none when
+    adaptive execution finds the profiles small enough to broadcast), and a
+    member with very many rows is split by the skew-join handling.
+    """
     known = ratings.select("user_id", "movie_id").join(movies.select("movie_id"), "movie_id",
                                                        "left_semi")
-    per_user = known.groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("c"))
-    seg = per_user.join(member_segments(users), "user_id", "inner")
+    seg = known.join(member_segments(users), "user_id", "inner")
     views = seg.groupBy("occupation", "age_band", "movie_id").agg(
-        F.sum("c").cast("bigint").alias("views"))
+        F.count(F.lit(1)).alias("views"))
     best = top_n_per_group(views, ["occupation", "age_band"],
                            [F.desc("views"), F.asc("movie_id")], n)
     return best.select("occupation", "age_band", "rank", "movie_id", "views")
