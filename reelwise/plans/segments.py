@@ -1,11 +1,18 @@
 """Audience segments: occupation and age band of each member.
 
-Plans share one shape. Ratings meet the movie catalog first (a bounded
-dimension Spark broadcasts by measured size), are summed per
-(user_id, genre) with a map-side partial aggregate, and only those sums are
-joined to the member profiles, which grow with the data and are therefore
-joined by shuffle. A member with a third of all ratings thus contributes one
-row per genre to the shuffle, not one per rating.
+Ratings meet the movie catalog first (a bounded dimension Spark broadcasts by
+measured size). Member profiles grow with the data, so how they are joined
+depends on a size check made at run time:
+
+* profiles of at most ``BROADCAST_MEMBERS`` rows (counted, stopping one row
+  past the bound) are broadcast to the rating scan, and ratings are counted
+  per (segment, genre) with a partial aggregate: no rating row is shuffled;
+* larger profile tables take the shuffle path: ratings are first summed per
+  (member, genre) with a map-side partial aggregate and only those sums are
+  joined to the profiles, so a member with a third of all ratings contributes
+  one row per genre to the shuffle, not one per rating.
+
+Both paths give the same result.
 """
 
 from __future__ import annotations
@@ -26,28 +33,45 @@ def member_segments(users: DataFrame) -> DataFrame:
                         labels.age_band("age").alias("age_band"))
 
 
-def _mean(sum_col: str, count_col: str):
-    return F.try_divide(F.sum(sum_col).cast("double"), F.sum(count_col))
+# Profiles up to this many rows are broadcast (a few tens of MB of segment
+# labels); beyond it the segment joins shuffle.
+BROADCAST_MEMBERS = 500_000
+
+
+def members_fit_broadcast(users: DataFrame, limit: int = BROADCAST_MEMBERS) -> bool:
+    """Whether the profiles hold at most ``limit`` rows, counting no further
+    than one row past the bound."""
+    return users.select("user_id").limit(limit + 1).count() <= limit
 
 
-def _sums_per_user(ratings: DataFrame, movie_keys: DataFrame, key: str) -> DataFrame:
-    """Sum and count of non-null ratings per (user_id, key) for catalog movies."""
+def _segment_means(ratings: DataFrame, movie_keys: DataFrame, key: str, segs: DataFrame,
+                   broadcast_limit: int) -> DataFrame:
+    """Mean non-null rating per (occupation, age_band, key) over catalog movies."""
     rated = ratings.where(F.col("rating").isNotNull()).join(movie_keys, "movie_id", "inner")
-    return rated.groupBy("user_id", key).agg(F.sum("rating").cast("bigint").alias("s"),
+    if members_fit_broadcast(segs, broadcast_limit):
+        joined = rated.join(F.broadcast(segs), "user_id", "inner")
+        return joined.groupBy("occupation", "age_band", key).agg(
+            F.avg("rating").alias("avg_rating"))
+    sums = rated.groupBy("user_id", key).agg(F.sum("rating").cast("bigint").alias("s"),
                                             F.count(F.lit(1)).alias("n"))
+    return sums.join(segs, "user_id", "inner").groupBy("occupation", "age_band", key).agg(
+        _mean("s", "n").alias("avg_rating"))
+
+
+def _mean(sum_col: str, count_col: str):
+    return F.try_divide(F.sum(sum_col).cast("double"), F.sum(count_col))
 
 
 def segment_top_genre_sets(ratings: DataFrame, users: DataFrame, movies: DataFrame,
-                           n: int = 5) -> DataFrame:
+                           n: int = 5, broadcast_limit: int = BROADCAST_MEMBERS) -> DataFrame:
     """Per (occupation, age band), the ``n`` genre strings with the best mean
     rating, joined by '$$' in rank order.
 
     A genre string is the whole stored genres value; it is never split.
     """
     genre_sets = movies.where(F.col("genres").isNotNull()).select("movie_id", "genres")
-    sums = _sums_per_user(ratings, genre_sets, "genres")
-    seg = sums.join(member_segments(users), "user_id", "inner")
-    means = seg.groupBy("occupation", "age_band", "genres").agg(_mean("s", "n").alias("avg_rating"))
+    means = _segment_means(ratings, genre_sets, "genres", member_segments(users),
+                           broadcast_limit)
     best = top_n_per_group(means, ["occupation", "age_band"],
                            [F.desc("avg_rating"), F.asc("genres")], n)
     return (ranked_list(best, ["occupation", "age_band"], "genres", "rank", "$$")
@@ -55,19 +79,17 @@ def segment_top_genre_sets(ratings: DataFrame, users: DataFrame, movies: DataFra
 
 
 def segment_genre_ranking(ratings: DataFrame, users: DataFrame, movies: DataFrame,
-                          n: int = 5) -> DataFrame:
+                          n: int = 5, broadcast_limit: int = BROADCAST_MEMBERS) -> DataFrame:
     """Per occupation and adult age band, the ``n`` single genres with the best
     mean rating: occupation, age_band, rank, genre, avg_rating.
 
     A rating counts once for each genre of its movie.
     """
     genres = movies.select("movie_id", F.explode(text.split_genres("genres")).alias("genre"))
-    sums = _sums_per_user(ratings, genres, "genre")
     adults = users.select("user_id", labels.occupation_label("occupation").alias("occupation"),
                           labels.adult_band("age").alias("age_band")) \
         .where(F.col("age_band").isNotNull())
-    seg = sums.join(adults, "user_id", "inner")
-    means = seg.groupBy("occupation", "age_band", "genre").agg(_mean("s", "n").alias("avg_rating"))
+    means = _segment_means(ratings, genres, "genre", adults, broadcast_limit)
     best = top_n_per_group(means, ["occupation", "age_band"],
                            [F.desc("avg_rating"), F.asc("genre")], n)
     return best.select("occupation", "age_band", "rank", "genre", "avg_rating")
@@ -103,18 +125,21 @@ def sorted_segment_means(means: DataFrame) -> DataFrame:
 
 
 def most_viewed_by_segment(ratings: DataFrame, users: DataFrame, movies: DataFrame,
-                           n: int = 5) -> DataFrame:
+                           n: int = 5, broadcast_limit: int = BROADCAST_MEMBERS) -> DataFrame:
     """Per (occupation, age band), the ``n`` most-viewed catalog movies.
 
     Views per (member, movie) hardly shrink the data, so rows are joined to
     their member's segment first and counted per (segment, movie) with a
-    partial aggregate; the one large shuffle is the member join (none when
-    adaptive execution finds the profiles small enough to broadcast), and a
-    member with very many rows is split by the skew-join handling.
+    partial aggregate. Profiles within the broadcast bound are broadcast, so
+    no rating row is shuffled; otherwise the one large shuffle is the member
+    join, where adaptive execution splits a member with very many rows.
     """
     known = ratings.select("user_id", "movie_id").join(movies.select("movie_id"), "movie_id",
                                                        "left_semi")
-    seg = known.join(member_segments(users), "user_id", "inner")
+    segs = member_segments(users)
+    if members_fit_broadcast(segs, broadcast_limit):
+        segs = F.broadcast(segs)
+    seg = known.join(segs, "user_id", "inner")
     views = seg.groupBy("occupation", "age_band", "movie_id").agg(
         F.count(F.lit(1)).alias("views"))
     best = top_n_per_group(views, ["occupation", "age_band"],
