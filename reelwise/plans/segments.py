@@ -95,7 +95,8 @@ def segment_genre_ranking(ratings: DataFrame, users: DataFrame, movies: DataFram
     return best.select("occupation", "age_band", "rank", "genre", "avg_rating")
 
 
-def segment_genre_means(users: DataFrame, ratings: DataFrame, movies: DataFrame) -> DataFrame:
+def segment_genre_means(users: DataFrame, ratings: DataFrame, movies: DataFrame,
+                        broadcast_limit: int = BROADCAST_MEMBERS) -> DataFrame:
     """Mean rating per raw occupation code, raw age code and genre string.
 
     Every member appears (one empty row when they rated nothing) and ratings
@@ -103,14 +104,20 @@ def segment_genre_means(users: DataFrame, ratings: DataFrame, movies: DataFrame)
     report's wording; codes 18 and 25 stay separate rows.
     """
     with_genres = ratings.join(movies.select("movie_id", "genres"), "movie_id", "left")
-    sums = with_genres.groupBy("user_id", "genres").agg(
-        F.sum("rating").cast("bigint").alias("s"), F.count("rating").alias("n"))
     members = users.select("user_id", F.col("occupation").alias("occupation_code"),
                            F.col("age").alias("age_code"))
-    seg = members.join(sums, "user_id", "left")
-    grouped = seg.groupBy("occupation_code", "age_code", "genres").agg(
-        _mean("s", "n").alias("avg_rating"),
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_ratings"))
+    keys = ["occupation_code", "age_code", "genres"]
+    if members_fit_broadcast(members, broadcast_limit):
+        # members are the preserved side of a right join, so they can be broadcast
+        seg = with_genres.join(F.broadcast(members), "user_id", "right")
+        grouped = seg.groupBy(*keys).agg(F.avg("rating").alias("avg_rating"),
+                                         F.count("rating").alias("n_ratings"))
+    else:
+        sums = with_genres.groupBy("user_id", "genres").agg(
+            F.sum("rating").cast("bigint").alias("s"), F.count("rating").alias("n"))
+        grouped = members.join(sums, "user_id", "left").groupBy(*keys).agg(
+            _mean("s", "n").alias("avg_rating"),
+            F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_ratings"))
     return grouped.select("occupation_code", "age_code", "genres",
                           labels.sql_occupation_label("occupation_code").alias("occupation"),
                           labels.sql_age_band("age_code").alias("age_band"),

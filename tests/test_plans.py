@@ -80,6 +80,10 @@ def test_segment_paths_agree(spark, tables):
         large = job(t.ratings, t.users, t.movies, broadcast_limit=0)
         assert "BroadcastExchange" in final_plan_of(small)
         assert rows_of(spark_rows(small)) == rows_of(spark_rows(large))
+    small = segments.segment_genre_means(t.users, t.ratings, t.movies)
+    large = segments.segment_genre_means(t.users, t.ratings, t.movies, broadcast_limit=0)
+    assert "BroadcastExchange" in final_plan_of(small)
+    assert rows_of(spark_rows(small)) == rows_of(spark_rows(large))
 
 
 def test_member_size_check_stops_past_the_bound(tables):
