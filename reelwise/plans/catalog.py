@@ -103,7 +103,7 @@ def run_unknown_genre_elements(spark: SparkSession, tables_dir: str) -> DataFram
     return unknown_genre_elements(read_table(spark, tables_dir, "movie_catalog"))
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------- expected results in SQL (DuckDB)
 
 _GENRES = """SELECT DISTINCT movie_id, trim(e) AS genre
   FROM (SELECT movie_id, unnest(string_split(genres, '|')) AS e FROM movie_catalog)

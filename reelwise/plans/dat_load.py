@@ -100,7 +100,7 @@ def run_export_ratings_text(spark: SparkSession, tables_dir: str) -> DataFrame:
                                join_path(new_work_dir(spark, "export_ratings_text"), "text"))
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------- expected results in SQL (DuckDB)
 
 EXPORT_RATINGS_TEXT_SQL = "SELECT user_id, movie_id, rating, rated_at FROM movie_ratings"
 

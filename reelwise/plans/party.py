@@ -176,7 +176,7 @@ def run_party_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame
     return party_quality_summary(_source(spark, tables_dir))
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------- expected results in SQL (DuckDB)
 
 _VERSIONS = """
 SELECT party_id, valid_from, record_type, name, inserted_at FROM (

@@ -87,7 +87,7 @@ def run_profile_code_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
     return materialize(issues, join_path(new_work_dir(spark, "profile_quarantine"), "table"))
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------- expected results in SQL (DuckDB)
 
 RATING_QUALITY_SUMMARY_SQL = """
 WITH d AS (SELECT user_id, movie_id, rating, rated_at, count(*) AS copies FROM movie_ratings

@@ -226,7 +226,7 @@ def run_unrated_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return unrated_movies(t.ratings, t.movies)
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------- expected results in SQL (DuckDB)
 
 MOST_VIEWED_SQL = """
 WITH v AS (SELECT movie_id, count(*) AS views FROM movie_ratings GROUP BY movie_id),

@@ -214,7 +214,7 @@ def run_inactive_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inactive_members(t.users, t.ratings)
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------- expected results in SQL (DuckDB)
 
 _OCC_REPORT = """CASE occupation WHEN 0 THEN '"other" or not specified'
   WHEN 1 THEN 'academic/educator' WHEN 2 THEN 'artist' WHEN 3 THEN 'clerical/admin'

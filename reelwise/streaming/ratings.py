@@ -90,7 +90,7 @@ def keep_daily_ratings(spark: SparkSession, landing_dir: str, table_dir: str,
         table_dir, checkpoint_dir, interval)
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------- expected results in SQL (DuckDB)
 # Final content of each result table once every rating row has landed.
 
 MOVIE_VIEWS_SQL = """
