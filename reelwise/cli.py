@@ -56,6 +56,9 @@ def main(argv: list[str] | None = None) -> int:
                        help="keep running, e.g. '1 hour'; without it, catch up and stop")
     for name in ("stream-movie-views", "stream-daily-ratings", "stream-rating-dedup"):
         s = sub.add_parser(name, help="keep a rating stream result current")
+        if name == "stream-rating-dedup":
+            s.add_argument("--max-lateness", default=None,
+                           help="bound on how late a copy arrives (e.g. '30 days'); bounds state")
         s.add_argument("--landing", required=True)
         s.add_argument("--table", required=True)
         s.add_argument("--checkpoint", required=True)
@@ -101,8 +104,9 @@ def main(argv: list[str] | None = None) -> int:
         job = {"stream-movie-views": ratings.keep_movie_views,
                "stream-daily-ratings": ratings.keep_daily_ratings,
                "stream-rating-dedup": ratings.append_distinct}[args.command]
+        extra = {"max_lateness": args.max_lateness} if args.command == "stream-rating-dedup" else {}
         query = job(spark, args.landing, args.table, args.checkpoint,
-                    args.max_files_per_trigger, args.interval)
+                    args.max_files_per_trigger, args.interval, **extra)
         query.awaitTermination()
     return 0
 

@@ -43,9 +43,19 @@ def daily_ratings(ratings: DataFrame) -> DataFrame:
                                                        F.col("n_ratings")))
 
 
-def distinct_ratings(ratings: DataFrame) -> DataFrame:
-    """Each distinct rating row once, in arrival order; re-deliveries dropped."""
-    return ratings.dropDuplicates(["user_id", "movie_id", "rating", "rated_at"])
+def distinct_ratings(ratings: DataFrame, max_lateness: str | None = None) -> DataFrame:
+    """Each distinct rating row once, in arrival order; re-deliveries dropped.
+
+    By default every distinct row stays in the state store, so a copy is
+    dropped however late it comes. Where re-deliveries are known to arrive
+    within a bound of event time (``max_lateness``, such as ``"30 days"``),
+    duplicates are dropped within an event-time watermark instead and older
+    state is evicted, which keeps the state bounded.
+    """
+    keys = ["user_id", "movie_id", "rating", "rated_at"]
+    if max_lateness is None:
+        return ratings.dropDuplicates(keys)
+    return ratings.withWatermark("rated_at", max_lateness).dropDuplicatesWithinWatermark(keys)
 
 
 def _overwrite_snapshot(table_dir: str):
@@ -65,10 +75,12 @@ def keep_aggregate_current(aggregate: DataFrame, table_dir: str, checkpoint_dir:
 
 def append_distinct(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
                     max_files_per_trigger: int | None = None,
-                    interval: str | None = None) -> StreamingQuery:
+                    interval: str | None = None,
+                    max_lateness: str | None = None) -> StreamingQuery:
     """Append each new distinct rating row once to a Parquet table (exactly
     once through the file sink's log; a restart re-emits nothing)."""
-    return start(distinct_ratings(rating_stream(spark, landing_dir, max_files_per_trigger))
+    stream = rating_stream(spark, landing_dir, max_files_per_trigger)
+    return start(distinct_ratings(stream, max_lateness)
                  .writeStream.outputMode("append").format("parquet")
                  .option("path", table_dir).option("checkpointLocation", checkpoint_dir),
                  interval)
