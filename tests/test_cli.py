@@ -35,3 +35,13 @@ def test_warehouse_load_over_jdbc(spark, sf0001, scratch_dir):
     assert cli.main(args) == 0
     spark.catalog.refreshTable(name)
     assert spark.table(name).count() == first > 0
+
+
+def test_stream_rating_dedup(spark, sf0001, scratch_dir):
+    landing, out = os.path.join(scratch_dir, "land"), os.path.join(scratch_dir, "out")
+    ratings = read_table(spark, sf0001, "movie_ratings")
+    ratings.repartition(2).write.parquet(os.path.join(landing, "w1"))
+    args = ["stream-rating-dedup", "--landing", landing, "--table", out,
+            "--checkpoint", os.path.join(scratch_dir, "ck"), "--max-lateness", "100000 days"]
+    assert cli.main(args) == 0
+    assert spark.read.parquet(out).count() == ratings.distinct().count()
