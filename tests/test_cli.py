@@ -42,6 +42,6 @@ def test_stream_rating_dedup(spark, sf0001, scratch_dir):
     ratings = read_table(spark, sf0001, "movie_ratings")
     ratings.repartition(2).write.parquet(os.path.join(landing, "w1"))
     args = ["stream-rating-dedup", "--landing", landing, "--table", out,
-            "--checkpoint", os.path.join(scratch_dir, "ck"), "--max-lateness", "100000 days"]
+            "--checkpoint", os.path.join(scratch_dir, "ck")]
     assert cli.main(args) == 0
     assert spark.read.parquet(out).count() == ratings.distinct().count()
