@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwise.sources.party_lines import party_line_rejects
+from reelwise.sources.party_lines import (PARTY_LINE_FIELDS_SQL, parse_party_lines,
+                                          party_line_rejects)
 from reelwise.sources.tables import read_table
 
 
@@ -48,6 +49,40 @@ def party_redelivered_files(drops: DataFrame) -> DataFrame:
         "file_name", "landed_at", "first_file_name")
 
 
+def party_drop_reconciliation(drops: DataFrame, source: DataFrame) -> DataFrame:
+    """Versions carried by only one of the two feeds: landed lines whose
+    (party, valid_from) has no source row, and source rows no landed line carries.
+
+    Party ids lose trailing blanks on both sides; landed lines count only with
+    a real ``yyyy-MM-dd`` date, source rows only with a valid_from. Each side
+    is counted per key with a partial aggregate before the full outer join.
+    Columns: side ('landed_only' or 'source_only'), party_id, valid_from,
+    landed_lines, source_rows.
+    """
+    landed = parse_party_lines(drops).where(
+        F.col("valid_from").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z")).select(
+        F.rtrim("party_id").alias("party_id"),
+        F.try_to_date("valid_from", "yyyy-MM-dd").alias("valid_from")).where(
+        F.col("valid_from").isNotNull())
+    landed_keys = landed.groupBy("party_id", "valid_from").agg(
+        F.count(F.lit(1)).alias("landed_lines"))
+    source_keys = source.where(F.col("valid_from").isNotNull()).groupBy(
+        F.rtrim("party_id").alias("party_id"), "valid_from").agg(
+        F.count(F.lit(1)).alias("source_rows"))
+    both = landed_keys.join(source_keys, ["party_id", "valid_from"], "full_outer")
+    side = (F.when(F.col("source_rows").isNull(), F.lit("landed_only"))
+            .when(F.col("landed_lines").isNull(), F.lit("source_only")))
+    return both.select(side.alias("side"), "party_id", "valid_from",
+                       F.coalesce("landed_lines", F.lit(0)).cast("bigint").alias("landed_lines"),
+                       F.coalesce("source_rows", F.lit(0)).cast("bigint").alias("source_rows")) \
+        .where(F.col("side").isNotNull())
+
+
+def run_party_drop_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return party_drop_reconciliation(read_table(spark, tables_dir, "party_drops"),
+                                     read_table(spark, tables_dir, "party_source"))
+
+
 def run_party_drop_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return party_drop_quarantine(read_table(spark, tables_dir, "party_drops"))
 
@@ -72,3 +107,16 @@ r AS (SELECT file_name, landed_at,
       FROM f)
 SELECT file_name, landed_at, first_file_name FROM r WHERE file_name <> first_file_name
 """
+
+PARTY_DROP_RECONCILIATION_SQL = PARTY_LINE_FIELDS_SQL + """,
+l AS (SELECT rtrim(party_id, ' ') AS party_id, CAST(try_strptime(valid_from, '%Y-%m-%d') AS DATE) AS vf
+      FROM r WHERE regexp_full_match(valid_from, '[0-9]{4}-[0-9]{2}-[0-9]{2}')),
+lk AS (SELECT party_id, vf, count(*) AS landed_lines FROM l WHERE vf IS NOT NULL GROUP BY 1, 2),
+sk AS (SELECT rtrim(party_id, ' ') AS party_id, valid_from AS vf, count(*) AS source_rows
+       FROM party_source WHERE valid_from IS NOT NULL GROUP BY 1, 2)
+SELECT CASE WHEN sk.source_rows IS NULL THEN 'landed_only' ELSE 'source_only' END AS side,
+       coalesce(lk.party_id, sk.party_id) AS party_id, coalesce(lk.vf, sk.vf) AS valid_from,
+       coalesce(lk.landed_lines, 0) AS landed_lines, coalesce(sk.source_rows, 0) AS source_rows
+FROM lk FULL OUTER JOIN sk ON lk.party_id IS NOT DISTINCT FROM sk.party_id AND lk.vf = sk.vf
+WHERE lk.landed_lines IS NULL OR sk.source_rows IS NULL
+"""

@@ -48,3 +48,25 @@ def party_line_rejects(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Non-blank lines that do not split into four fields, as stored."""
     clean = clean_line(line_col)
     return lines.where((clean != "") & (F.size(split_party_line(line_col)) < 4))
+
+
+# The same rules in SQL (DuckDB) over the party_drops table: ends with a CTE
+# ``r`` of parsed lines (file_name, line_no, landed_at and the four fields).
+PARTY_LINE_FIELDS_SQL = """
+WITH c AS (SELECT file_name, line_no, landed_at,
+                  trim(CASE WHEN suffix(line, chr(13)) THEN line[1:length(line) - 1] ELSE line END,
+                       ' ') AS t
+           FROM party_drops),
+p AS (SELECT file_name, line_no, landed_at,
+             regexp_extract(t, '^([^'']*)''([^'']*)''([^'']*)''(.*)$', 1) AS f1,
+             regexp_extract(t, '^([^'']*)''([^'']*)''([^'']*)''(.*)$', 2) AS f2,
+             regexp_extract(t, '^([^'']*)''([^'']*)''([^'']*)''(.*)$', 3) AS f3,
+             regexp_extract(t, '^([^'']*)''([^'']*)''([^'']*)''(.*)$', 4) AS f4
+      FROM c WHERE t <> '' AND regexp_matches(t, '^[^'']*''[^'']*''[^'']*''')),
+r AS (SELECT file_name, line_no, landed_at,
+             CASE WHEN f1 IN ('', 'NULL') THEN NULL ELSE f1 END AS party_id,
+             CASE WHEN f2 IN ('', 'NULL') THEN NULL ELSE f2 END AS valid_from,
+             CASE WHEN f3 IN ('', 'NULL') THEN NULL ELSE f3 END AS record_type,
+             CASE WHEN f4 IN ('', 'NULL') THEN NULL ELSE f4 END AS name
+      FROM p)
+"""

@@ -24,3 +24,11 @@ CASES = [
 def test_matches_sql(spark, request, tables, job, sql):
     tables_dir = request.getfixturevalue(tables)
     assert_same(job(spark, tables_dir), tables_dir, sql)
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_reconciliation_matches_sql(spark, request, tables):
+    tables_dir = request.getfixturevalue(tables)
+    n = assert_same(drops.run_party_drop_reconciliation(spark, tables_dir), tables_dir,
+                    drops.PARTY_DROP_RECONCILIATION_SQL)
+    assert n > 0
