@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.functions import labels, text
+from reelwise.functions.time import utc_date
 from reelwise.operators.io import materialize, write_report
 from reelwise.operators.ranking import ranked_list, top_n_per_group
 from reelwise.session import join_path, new_work_dir
@@ -154,6 +155,39 @@ def most_viewed_by_segment(ratings: DataFrame, users: DataFrame, movies: DataFra
     return best.select("occupation", "age_band", "rank", "movie_id", "views")
 
 
+def segment_rating_drift(ratings: DataFrame, users: DataFrame,
+                         broadcast_limit: int = BROADCAST_MEMBERS) -> DataFrame:
+    """Per (occupation, age band) and UTC calendar quarter of rating time: the
+    number and mean of non-null ratings, and the change from the segment's
+    mean in the previous calendar quarter (null when that quarter has none).
+
+    Ratings are summed per segment and quarter (members broadcast behind the
+    size check, else pre-summed per member); the quarter-to-quarter comparison
+    is a self-join on that small segments x quarters table.
+    """
+    rated = ratings.where(F.col("rating").isNotNull()).select(
+        "user_id", "rating", F.trunc(utc_date("rated_at"), "quarter").alias("quarter"))
+    segs = member_segments(users)
+    if members_fit_broadcast(segs, broadcast_limit):
+        per_seg = rated.join(F.broadcast(segs), "user_id", "inner").groupBy(
+            "occupation", "age_band", "quarter").agg(
+            F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").cast("bigint").alias("s"))
+    else:
+        per_user = rated.groupBy("user_id", "quarter").agg(
+            F.count(F.lit(1)).alias("n"), F.sum("rating").cast("bigint").alias("s"))
+        per_seg = per_user.join(segs, "user_id", "inner").groupBy(
+            "occupation", "age_band", "quarter").agg(
+            F.sum("n").cast("bigint").alias("n_ratings"), F.sum("s").cast("bigint").alias("s"))
+    means = per_seg.select("occupation", "age_band", "quarter", "n_ratings",
+                           (F.col("s") / F.col("n_ratings")).alias("avg_rating"))
+    previous = means.select("occupation", "age_band",
+                            F.add_months("quarter", 3).alias("quarter"),
+                            F.col("avg_rating").alias("_previous"))
+    return means.join(previous, ["occupation", "age_band", "quarter"], "left").select(
+        "occupation", "age_band", "quarter", "n_ratings", "avg_rating",
+        (F.col("avg_rating") - F.col("_previous")).alias("change"))
+
+
 def segment_sizes(users: DataFrame, ratings: DataFrame) -> DataFrame:
     """Members, active raters and their rating rows per (occupation, age band)."""
     per_user = ratings.groupBy("user_id").agg(F.count(F.lit(1)).alias("rows"))
@@ -200,6 +234,11 @@ def run_most_viewed_by_segment(spark: SparkSession, tables_dir: str) -> DataFram
     return most_viewed_by_segment(t.ratings, t.users, t.movies)
 
 
+def run_segment_rating_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = RatingTables.load(spark, tables_dir)
+    return segment_rating_drift(t.ratings, t.users)
+
+
 def run_member_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return member_segments(RatingTables.load(spark, tables_dir).users)
 
@@ -304,3 +343,15 @@ INACTIVE_MEMBERS_SQL = """
 SELECT user_id, age, occupation FROM rater_profiles
 WHERE user_id NOT IN (SELECT user_id FROM movie_ratings)
 """
+
+SEGMENT_RATING_DRIFT_SQL = f"""
+WITH seg AS ({_SEGMENTS}),
+m AS (SELECT s.occupation, s.age_band,
+             CAST(date_trunc('quarter', timezone('UTC', r.rated_at)) AS DATE) AS quarter,
+             count(*) AS n_ratings, avg(r.rating) AS avg_rating
+      FROM movie_ratings r JOIN seg s USING (user_id) WHERE r.rating IS NOT NULL GROUP BY 1, 2, 3)
+SELECT m.occupation, m.age_band, m.quarter, m.n_ratings, m.avg_rating,
+       m.avg_rating - p.avg_rating AS change
+FROM m LEFT JOIN m p ON p.occupation = m.occupation AND p.age_band = m.age_band
+                     AND p.quarter + INTERVAL 3 MONTH = m.quarter
+"""

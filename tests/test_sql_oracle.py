@@ -4,6 +4,7 @@ on the regular tables and on the copy with nulls, repeats and repeated keys."""
 import pytest
 
 from reelwise.plans import activity, catalog, quality, segments
+from reelwise.sources.tables import RatingTables
 from tests.oracle import assert_same
 
 CASES = [
@@ -63,3 +64,13 @@ def test_report_orders(spark, sf001):
     stats = [(r.views, r.movie_id) for r in
              sort_descending(reports.movie_counts(t.ratings), "views", "movie_id").collect()]
     assert stats == sorted(stats, key=lambda x: (-x[0], x[1]))
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_segment_rating_drift(spark, request, tables):
+    tables_dir = request.getfixturevalue(tables)
+    assert_same(segments.run_segment_rating_drift(spark, tables_dir), tables_dir,
+                segments.SEGMENT_RATING_DRIFT_SQL)
+    t = RatingTables.load(spark, tables_dir)
+    shuffled = segments.segment_rating_drift(t.ratings, t.users, broadcast_limit=0)
+    assert_same(shuffled, tables_dir, segments.SEGMENT_RATING_DRIFT_SQL)
