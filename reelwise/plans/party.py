@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from reelwise import schemas
 from reelwise.functions import text
 from reelwise.functions.time import utc_date
+from reelwise.operators.quantiles import exact_quantiles
 from reelwise.operators.versions import asc, desc, first_by
 from reelwise.sources.tables import read_table
 
@@ -114,6 +115,21 @@ def party_late_arrivals(source: DataFrame) -> DataFrame:
                        "max_seen")
 
 
+def party_arrival_delay(source: DataFrame) -> DataFrame:
+    """Per UTC arrival month and record type (as stored): rows, and the median,
+    90th percentile and largest number of days from valid_from to the UTC day
+    of inserted_at (negative when a version arrived before it took effect)."""
+    rows = source.where(F.col("valid_from").isNotNull()).select(
+        F.trunc(utc_date("inserted_at"), "month").alias("arrival_month"), "record_type",
+        F.datediff(utc_date("inserted_at"), "valid_from").alias("delay_days"))
+    keys = ["arrival_month", "record_type"]
+    stats = exact_quantiles(rows, keys, "delay_days", {"p50_days": 0.5, "p90_days": 0.9},
+                            count_name="rows",
+                            extra_aggs=[F.max("delay_days").alias("max_days")])
+    return stats.select("arrival_month", "record_type", "rows", "p50_days", "p90_days",
+                        "max_days")
+
+
 def party_quality_summary(source: DataFrame) -> DataFrame:
     """Rows per issue, always all seven, before loading."""
     cols = ["party_id", "valid_from", "record_type", "name", "inserted_at"]
@@ -172,6 +188,10 @@ def run_party_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return party_late_arrivals(_source(spark, tables_dir))
 
 
+def run_party_arrival_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return party_arrival_delay(_source(spark, tables_dir))
+
+
 def run_party_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return party_quality_summary(_source(spark, tables_dir))
 
@@ -254,3 +274,16 @@ UNION ALL SELECT 'record_type_not_upper', count(*) FROM party_source
 UNION ALL SELECT 'null_or_empty_name', count(*) FROM party_source WHERE name IS NULL OR name = ''
 UNION ALL SELECT 'repeat', CAST(coalesce(sum(c - 1), 0) AS BIGINT) FROM d
 """
+
+PARTY_ARRIVAL_DELAY_SQL = """
+WITH r AS (SELECT CAST(date_trunc('month', timezone('UTC', inserted_at)) AS DATE) AS arrival_month,
+                  record_type,
+                  CAST(CAST(timezone('UTC', inserted_at) AS DATE) - valid_from AS INTEGER) AS d
+           FROM party_source WHERE valid_from IS NOT NULL),
+o AS (SELECT *, row_number() OVER (PARTITION BY arrival_month, record_type ORDER BY d) AS pos,
+             count(*) OVER (PARTITION BY arrival_month, record_type) AS n FROM r)
+SELECT arrival_month, record_type, max(n) AS rows,
+       max(CASE WHEN pos = ceil(0.5 * n) THEN d END) AS p50_days,
+       max(CASE WHEN pos = ceil(0.9 * n) THEN d END) AS p90_days, max(d) AS max_days
+FROM o GROUP BY arrival_month, record_type
+"""

@@ -14,9 +14,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelwise.operators.quantiles import exact_quantiles
 from reelwise.sources.tables import read_table
 
 # log2 of the number of HLL buckets: relative standard error about 0.8%.
@@ -32,16 +33,7 @@ def approx_distinct_raters(ratings: DataFrame, lg_k: int = HLL_LG_K) -> DataFram
 def rating_quantiles(ratings: DataFrame, quantiles: dict[str, float]) -> DataFrame:
     """Per movie with ratings: for each named quantile q, the rating at sorted
     position ceil(q * n), and n itself."""
-    hist = ratings.where(F.col("rating").isNotNull()).groupBy("movie_id", "rating").agg(
-        F.count(F.lit(1)).alias("c"))
-    ordered = Window.partitionBy("movie_id").orderBy("rating").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy("movie_id")
-    walked = hist.select("movie_id", "rating", F.sum("c").over(ordered).alias("cum"),
-                         F.sum("c").over(whole).alias("n"))
-    picks = [F.min(F.when(F.col("cum") >= F.ceil(F.col("n") * q), F.col("rating"))).alias(name)
-             for name, q in quantiles.items()]
-    return walked.groupBy("movie_id").agg(*picks, F.first("n").cast("bigint").alias("n_ratings"))
+    return exact_quantiles(ratings, ["movie_id"], "rating", quantiles, count_name="n_ratings")
 
 
 def approx_rating_quantiles(ratings: DataFrame) -> DataFrame:
