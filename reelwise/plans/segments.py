@@ -17,7 +17,7 @@ Both paths give the same result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelwise.functions import labels, text
@@ -188,6 +188,36 @@ def segment_rating_drift(ratings: DataFrame, users: DataFrame,
         (F.col("avg_rating") - F.col("_previous")).alias("change"))
 
 
+RETENTION_OFFSETS = (1, 3, 6)
+
+
+def segment_cohort_retention(ratings: DataFrame, users: DataFrame,
+                             broadcast_limit: int = BROADCAST_MEMBERS) -> DataFrame:
+    """Per (occupation, age band) and cohort month (UTC month of a member's
+    first rating): the members of the cohort and the share of them who rate
+    again 1, 3 and 6 calendar months later (columns retained_1, retained_3,
+    retained_6). Only members with a profile and at least one rating count.
+
+    Ratings are reduced to distinct (member, month) pairs first; the cohort is
+    a window minimum over one member's months, bounded by the calendar.
+    """
+    active = ratings.select("user_id", F.trunc(utc_date("rated_at"), "month").alias("month")) \
+        .distinct()
+    by_member = Window.partitionBy("user_id")
+    offsets = active.select("user_id", F.min("month").over(by_member).alias("cohort_month"),
+                            "month").withColumn(
+        "offset", F.months_between("month", "cohort_month").cast("int"))
+    flags = offsets.groupBy("user_id", "cohort_month").agg(
+        *[F.max((F.col("offset") == k).cast("int")).alias(f"_r{k}") for k in RETENTION_OFFSETS])
+    segs = member_segments(users)
+    if members_fit_broadcast(segs, broadcast_limit):
+        segs = F.broadcast(segs)
+    joined = flags.join(segs, "user_id", "inner")
+    return joined.groupBy("occupation", "age_band", "cohort_month").agg(
+        F.count(F.lit(1)).alias("members"),
+        *[F.avg(f"_r{k}").alias(f"retained_{k}") for k in RETENTION_OFFSETS])
+
+
 def segment_sizes(users: DataFrame, ratings: DataFrame) -> DataFrame:
     """Members, active raters and their rating rows per (occupation, age band)."""
     per_user = ratings.groupBy("user_id").agg(F.count(F.lit(1)).alias("rows"))
@@ -239,6 +269,11 @@ def run_segment_rating_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segment_rating_drift(t.ratings, t.users)
 
 
+def run_segment_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = RatingTables.load(spark, tables_dir)
+    return segment_cohort_retention(t.ratings, t.users)
+
+
 def run_member_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return member_segments(RatingTables.load(spark, tables_dir).users)
 
@@ -355,3 +390,18 @@ SELECT m.occupation, m.age_band, m.quarter, m.n_ratings, m.avg_rating,
 FROM m LEFT JOIN m p ON p.occupation = m.occupation AND p.age_band = m.age_band
                      AND p.quarter + INTERVAL 3 MONTH = m.quarter
 """
+
+SEGMENT_COHORT_RETENTION_SQL = f"""
+WITH seg AS ({_SEGMENTS}),
+a AS (SELECT DISTINCT user_id, CAST(date_trunc('month', timezone('UTC', rated_at)) AS DATE) AS month
+      FROM movie_ratings),
+c AS (SELECT user_id, min(month) AS cohort_month FROM a GROUP BY user_id),
+f AS (SELECT c.user_id, c.cohort_month,
+             max(CASE WHEN a.month = c.cohort_month + INTERVAL 1 MONTH THEN 1 ELSE 0 END) AS r1,
+             max(CASE WHEN a.month = c.cohort_month + INTERVAL 3 MONTH THEN 1 ELSE 0 END) AS r3,
+             max(CASE WHEN a.month = c.cohort_month + INTERVAL 6 MONTH THEN 1 ELSE 0 END) AS r6
+      FROM c JOIN a USING (user_id) GROUP BY c.user_id, c.cohort_month)
+SELECT s.occupation, s.age_band, f.cohort_month, count(*) AS members,
+       avg(r1) AS retained_1, avg(r3) AS retained_3, avg(r6) AS retained_6
+FROM f JOIN seg s USING (user_id) GROUP BY 1, 2, 3
+"""

@@ -74,3 +74,13 @@ def test_segment_rating_drift(spark, request, tables):
     t = RatingTables.load(spark, tables_dir)
     shuffled = segments.segment_rating_drift(t.ratings, t.users, broadcast_limit=0)
     assert_same(shuffled, tables_dir, segments.SEGMENT_RATING_DRIFT_SQL)
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_segment_cohort_retention(spark, request, tables):
+    tables_dir = request.getfixturevalue(tables)
+    assert_same(segments.run_segment_cohort_retention(spark, tables_dir), tables_dir,
+                segments.SEGMENT_COHORT_RETENTION_SQL)
+    t = RatingTables.load(spark, tables_dir)
+    assert_same(segments.segment_cohort_retention(t.ratings, t.users, broadcast_limit=0),
+                tables_dir, segments.SEGMENT_COHORT_RETENTION_SQL)
