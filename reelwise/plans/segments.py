@@ -303,7 +303,8 @@ _OCC_REPORT = """CASE occupation WHEN 0 THEN '"other" or not specified'
 _BAND_REPORT = """CASE WHEN age = 1 THEN 'Under 18' WHEN age IN (18, 25) THEN '18-35'
   WHEN age IN (35, 45) THEN '36-50' WHEN age IN (50, 56) THEN '50+' ELSE 'NA' END"""
 
-_SEGMENTS = f"SELECT user_id, {_OCC_REPORT} AS occupation, {_BAND_REPORT} AS age_band FROM rater_profiles"
+_SEGMENTS = (f"SELECT user_id, {_OCC_REPORT} AS occupation, {_BAND_REPORT} AS age_band "
+             "FROM rater_profiles")
 
 MEMBER_SEGMENTS_SQL = _SEGMENTS
 

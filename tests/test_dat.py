@@ -107,7 +107,8 @@ def test_rating_and_user_parsers_match_sql(spark, request, tables):
 
 def test_invented_lines(spark):
     # made-up drop lines covering each rule; the movie file is ISO-8859-1
-    rows = [("drops/movies/m.latin1.dat", 1, "1::Café Delta (1993)::Children's|Drama\r".encode("latin-1")),
+    rows = [("drops/movies/m.latin1.dat", 1,
+             "1::Café Delta (1993)::Children's|Drama\r".encode("latin-1")),
             ("drops/movies/m.latin1.dat", 2, b"4::short"),
             ("drops/movies/m.latin1.dat", 3, b"7::a::b::c"),
             ("drops/movies/m.latin1.dat", 4, b"5::e::"),
