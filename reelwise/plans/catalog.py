@@ -55,6 +55,19 @@ def release_year_stats(movies: DataFrame, ratings: DataFrame) -> DataFrame:
         F.try_divide(F.sum("rating_sum").cast("double"), F.sum("n_ratings")).alias("avg_rating"))
 
 
+def catalog_genre_coverage(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per release decade (from the title's year) and single genre: catalog
+    movies and their rating rows (views), to compare what the catalog offers
+    with what the audience watches over time. Movies without a year are left out."""
+    dated = movies.select("movie_id", (F.floor(text.release_year("title") / 10) * 10)
+                          .cast("int").alias("decade"), F.explode(text.split_genres("genres"))
+                          .alias("genre")).where(F.col("decade").isNotNull())
+    views = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("views"))
+    return dated.join(views, "movie_id", "left").groupBy("decade", "genre").agg(
+        F.count(F.lit(1)).alias("movies"),
+        F.coalesce(F.sum("views"), F.lit(0)).cast("bigint").alias("views"))
+
+
 def repeated_titles(movies: DataFrame) -> DataFrame:
     """Titles (trimmed at both ends) held by more than one catalog movie."""
     titled = movies.select("movie_id", F.trim("title").alias("title")).where(
@@ -95,6 +108,11 @@ def run_release_year_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return release_year_stats(t.movies, t.ratings)
 
 
+def run_catalog_genre_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = RatingTables.load(spark, tables_dir)
+    return catalog_genre_coverage(t.movies, t.ratings)
+
+
 def run_repeated_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repeated_titles(read_table(spark, tables_dir, "movie_catalog"))
 
@@ -154,3 +172,15 @@ WHERE element NOT IN ('Action', 'Adventure', 'Animation', 'Children''s', 'Comedy
   'Sci-Fi', 'Thriller', 'War', 'Western')
 GROUP BY element
 """
+
+CATALOG_GENRE_COVERAGE_SQL = f"""
+WITH g AS ({_GENRES}),
+y AS (SELECT movie_id,
+             regexp_extract(rtrim(title, ' '), '\\(([0-9]{{4}})\\)$', 1) AS ys
+      FROM movie_catalog WHERE title IS NOT NULL),
+d AS (SELECT movie_id, CAST(floor(CAST(ys AS INTEGER) / 10) * 10 AS INTEGER) AS decade
+      FROM y WHERE ys <> ''),
+v AS (SELECT movie_id, count(*) AS views FROM movie_ratings GROUP BY movie_id)
+SELECT d.decade, g.genre, count(*) AS movies, CAST(coalesce(sum(v.views), 0) AS BIGINT) AS views
+FROM d JOIN g USING (movie_id) LEFT JOIN v USING (movie_id) GROUP BY d.decade, g.genre
+"""

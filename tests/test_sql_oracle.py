@@ -84,3 +84,10 @@ def test_segment_cohort_retention(spark, request, tables):
     t = RatingTables.load(spark, tables_dir)
     assert_same(segments.segment_cohort_retention(t.ratings, t.users, broadcast_limit=0),
                 tables_dir, segments.SEGMENT_COHORT_RETENTION_SQL)
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_catalog_genre_coverage(spark, request, tables):
+    tables_dir = request.getfixturevalue(tables)
+    assert_same(catalog.run_catalog_genre_coverage(spark, tables_dir), tables_dir,
+                catalog.CATALOG_GENRE_COVERAGE_SQL)
