@@ -16,13 +16,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelwise import schemas
 from reelwise.functions.time import utc_date
-from reelwise.streaming.landing import start
+from reelwise.streaming.landing import MAX_FILE_AGE, start
 
 
 def rating_stream(spark: SparkSession, landing_dir: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Ratings landing as Parquet files, read with the declared schema."""
-    reader = spark.readStream.schema(schemas.MOVIE_RATINGS).option("recursiveFileLookup", "true")
+    reader = (spark.readStream.schema(schemas.MOVIE_RATINGS).option("recursiveFileLookup", "true")
+              .option("maxFileAge", MAX_FILE_AGE))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(landing_dir)
