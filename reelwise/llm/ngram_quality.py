@@ -8,13 +8,14 @@ the same verdict.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.llm.labelled import labelled_sample
 from reelwise.session import join_path
 
-BUCKETS = 1 << 16
+BUCKETS = 1 << 15
 
 #: Mean log-ratio below which a text is unlike trusted text.
 LEAST_RATIO = -0.18
@@ -22,82 +23,77 @@ LEAST_RATIO = -0.18
 #: n-grams of average text that every text is mixed with, so that short texts need more to fail.
 PRIOR_NGRAMS = 20
 
-WHITE_SPACE = "[ \\t-\\r]+"
-SYMBOLS = "[^#*$%&|<>]+"
 REPEAT_WORDS = 5
 
 
-def word_hashes(text: Column) -> Column:
-    """A hash of each word; a null text has none."""
-    words = F.array_remove(F.split(F.coalesce(text, F.lit("")), WHITE_SPACE), "")
-    return F.transform(words, lambda word: F.xxhash64(word))
+def with_computed(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that are computed once a row.
 
+    Spark copies the expression of an ordinary column into every later filter and lambda that
+    names it, and a lambda would then compute it again for each element.
+    """
+    return df.select("*", F.inline(F.array(F.struct(
+        *[column.alias(name) for name, column in columns.items()]))))
 
-def ngram_buckets(hashes: Column) -> Column:
-    """The buckets of all words and pairs of neighbouring words."""
-    pairs = F.transform(hashes, lambda word, i: F.when(
-        i > 0, F.pmod(F.xxhash64(word, F.get(hashes, i - 1)), F.lit(BUCKETS)).cast("int")))
-    return F.concat(F.transform(hashes, lambda word: F.pmod(word, F.lit(BUCKETS)).cast("int")),
-                    F.array_compact(pairs))
 
+def words_of(text: Column) -> Column:
+    """The words of a text, separated by ASCII white space; a null text has none."""
+    spaced = F.regexp_replace(F.coalesce(text, F.lit("")), "[\\t-\\r]", " ")
+    return F.array_remove(F.split(spaced, " "), "")
 
-def bucket_weights(documents: DataFrame, trusted: DataFrame) -> DataFrame:
-    """One row with ``weights``: the log-ratio of every bucket, in order.
 
-    The corpus counts cover every document. Without trusted texts all weights are 0.
-    """
-    def counted(df, name):
-        return (df.select(word_hashes(F.col("text")).alias("hashes"))
-                .select(F.explode(ngram_buckets(F.col("hashes"))).alias("bucket"))
-                .groupBy("bucket").agg(F.count("*").alias(name)))
+def with_ngrams(documents: DataFrame) -> DataFrame:
+    """Add ``words``, and the hashes of all words (``ones``) and neighbouring pairs (``twos``)."""
+    split = with_computed(documents, words=words_of(F.col("text")))
+    hashed = with_computed(split, ones=F.transform("words", lambda word: F.xxhash64(word)))
+    return with_computed(hashed, twos=F.transform(
+        F.slice("ones", F.lit(1), F.greatest(F.size("ones") - 1, F.lit(0))),
+        lambda one, i: F.xxhash64(one, F.get("ones", i + 1))))
 
-    spark = documents.sparkSession
-    counts = (spark.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"))
-              .join(F.broadcast(counted(documents, "corpus")), "bucket", "left")
-              .join(F.broadcast(counted(trusted, "target")), "bucket", "left"))
-    rows = counts.agg(F.sum("corpus").alias("all_corpus"), F.sum("target").alias("all_target"),
-                      F.sort_array(F.collect_list(F.struct(
-                          "bucket", F.coalesce("corpus", F.lit(0)).alias("corpus"),
-                          F.coalesce("target", F.lit(0)).alias("target")))).alias("buckets"))
 
-    def ratio(x):
-        return (F.log((x["target"] + 1) / (F.col("all_target") + BUCKETS))
-                - F.log((x["corpus"] + 1) / (F.col("all_corpus") + BUCKETS)))
+def bucket_of(ngram: Column) -> Column:
+    return F.pmod(ngram, F.lit(BUCKETS)).cast("int")
 
-    return rows.select(F.when(F.col("all_target") > 0, F.transform("buckets", ratio))
-                       .otherwise(F.array_repeat(F.lit(0.0), BUCKETS)).alias("weights"))
 
+def bucket_weights(documents: DataFrame, trusted: DataFrame) -> np.ndarray:
+    """The log-ratio of every bucket.
 
-def with_counts(documents: DataFrame) -> DataFrame:
-    """Add the rule counts of each text, and its ``hashes``.
-
-    ``n_repeat_words`` counts the words inside five-word windows that occur twice or more.
+    The corpus counts cover every document. Without trusted texts all weights are 0.
     """
-    text = F.coalesce("text", F.lit(""))
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike("[^ \\t-\\r]"))
-    counted = (documents.withColumn("hashes", word_hashes(F.col("text")))
-               .withColumn("lines", lines)
-               .withColumn("windows", F.when(F.size("hashes") >= REPEAT_WORDS, F.transform(
-                   F.sequence(F.lit(0), F.size("hashes") - REPEAT_WORDS), lambda i: F.xxhash64(
-                       *[F.get("hashes", i + k) for k in range(REPEAT_WORDS)])))))
+    def counted(df):
+        found = (with_ngrams(df.select("text")).select(F.explode(F.concat("ones", "twos")))
+                 .groupBy(bucket_of(F.col("col")).alias("bucket")).count().collect())
+        counts = np.zeros(BUCKETS)
+        for bucket, count in found:
+            counts[bucket] = count
+        return counts
+
+    corpus, target = counted(documents), counted(trusted)
+    if not target.any():
+        return np.zeros(BUCKETS)
+    return (np.log((target + 1) / (target.sum() + BUCKETS))
+            - np.log((corpus + 1) / (corpus.sum() + BUCKETS)))
+
+
+def repeated_words(counted: DataFrame) -> DataFrame:
+    """Add ``n_repeat_words``: words in five-word windows that occur twice or more in the text."""
+    complete = F.greatest(F.size("words") - (REPEAT_WORDS - 1), F.lit(0))
+    windows = with_computed(counted, windows=F.slice(F.transform("twos", lambda two, i: F.xxhash64(
+        two, F.get("twos", i + 2), F.get("ones", i + 4))), F.lit(1), complete))
     # only texts with equal windows need to know where they stand
-    placed = F.when(F.size(F.array_distinct("windows")) < F.size("windows"), F.sort_array(
-        F.transform("windows", lambda window, i: F.struct(window.alias("window"), i.alias("at")))))
-    counted = counted.withColumn("placed", placed)
+    placed = with_computed(windows, placed=F.when(
+        F.size(F.array_distinct("windows")) < F.size("windows"), F.sort_array(F.transform(
+            "windows", lambda window, i: F.struct(window.alias("window"), i.alias("at"))))))
     repeated = F.filter("placed", lambda x, i: (
         (F.get("placed", i + 1)["window"] == x["window"])
         | ((i > 0) & (F.get("placed", F.greatest(i - 1, F.lit(0)))["window"] == x["window"]))))
-    counted = counted.withColumn("starts", F.sort_array(F.transform(repeated, lambda x: x["at"])))
+    starts = with_computed(placed, starts=F.sort_array(F.transform(repeated, lambda x: x["at"])))
     covered = F.aggregate(
         F.transform("starts", lambda at, i: F.least(
             F.lit(REPEAT_WORDS), F.coalesce(F.get("starts", i + 1) - at, F.lit(REPEAT_WORDS)))),
         F.lit(0).cast("long"), lambda total, words: total + words)
-    return counted.select(
-        *documents.columns, "hashes", F.size("hashes").cast("long").alias("n_words"),
-        F.length(F.regexp_replace(text, WHITE_SPACE, "")).cast("long").alias("word_chars"),
-        F.length(F.regexp_replace(text, SYMBOLS, "")).cast("long").alias("n_symbols"),
-        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        F.coalesce(covered, F.lit(0).cast("long")).alias("n_repeat_words"))
+    return (starts.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0).cast("long")))
+            .drop("windows", "placed", "starts"))
 
 
 def judge_quality(documents: DataFrame, trusted: DataFrame,
@@ -107,20 +103,29 @@ def judge_quality(documents: DataFrame, trusted: DataFrame,
     ``trusted`` holds the texts to resemble. A null or empty text has no words and fails. Columns
     of these names in the input are replaced.
     """
-    added = ("hashes", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-             "base_failed", "ngram_ratio", "kept")
-    weights = bucket_weights(documents.select("text"), trusted.select("text"))
-    counted = (with_counts(documents.drop(*added))
-               .withColumn("buckets", ngram_buckets(F.col("hashes")))
-               .withColumn("weights", weights.scalar()))
-    total = F.aggregate("buckets", F.lit(0.0),
-                        lambda total, bucket: total + F.get("weights", bucket))
-    failed = ((F.col("n_words") < 10)
-              | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")))
-    return (counted.withColumn("base_failed", failed)
-            .withColumn("ngram_ratio", total / (F.size("buckets") + PRIOR_NGRAMS))
-            .withColumn("kept", ~F.col("base_failed") & (F.col("ngram_ratio") >= least_ratio))
-            .drop("hashes", "buckets", "weights"))
+    added = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+             "ngram_ratio", "kept")
+    helpers = ("words", "ones", "twos", "lines")
+    weights = F.lit(bucket_weights(documents, trusted))
+    text = F.coalesce("text", F.lit(""))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike("[^ \\t-\\r]"))
+    counted = repeated_words(with_computed(with_ngrams(documents.drop(*added, *helpers)),
+                                           lines=lines))
+
+    def total(ngrams):
+        return F.aggregate(ngrams, F.lit(0.0),
+                           lambda total, ngram: total + F.get(weights, bucket_of(ngram)))
+
+    ratio = (total("ones") + total("twos")) / (F.size("ones") + F.size("twos") + PRIOR_NGRAMS)
+    n_words = F.size("words").cast("long")
+    failed = (n_words < 10) | (100 * F.col("n_repeat_words") > 20 * n_words)
+    judged = with_computed(
+        counted, n_words=n_words, word_chars=F.length(F.array_join("words", "")).cast("long"),
+        n_symbols=F.length(F.regexp_replace(text, "[^#*$%&|<>]+", "")).cast("long"),
+        n_dup_lines=(F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
+        base_failed=failed, ngram_ratio=ratio)
+    kept = ~F.col("base_failed") & (F.col("ngram_ratio") >= least_ratio)
+    return judged.withColumn("kept", kept).drop(*helpers)
 
 
 def judge_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
