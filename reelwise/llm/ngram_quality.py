@@ -18,7 +18,7 @@ from reelwise.session import join_path
 BUCKETS = 1 << 15
 
 #: Mean log-ratio below which a text is unlike trusted text.
-LEAST_RATIO = -0.18
+LEAST_RATIO = -0.12
 
 #: n-grams of average text that every text is mixed with, so that short texts need more to fail.
 PRIOR_NGRAMS = 20
@@ -106,7 +106,9 @@ def judge_quality(documents: DataFrame, trusted: DataFrame,
     added = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
              "ngram_ratio", "kept")
     helpers = ("words", "ones", "twos", "lines")
-    weights = F.lit(bucket_weights(documents, trusted))
+    # one constant, turned into an array while the query is planned
+    listed = ",".join(map(str, bucket_weights(documents, trusted).tolist()))
+    weights = F.split(F.lit(listed), ",").cast("array<double>")
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike("[^ \\t-\\r]"))
     counted = repeated_words(with_computed(with_ngrams(documents.drop(*added, *helpers)),
