@@ -22,8 +22,11 @@ def drop_lines(lines: DataFrame) -> DataFrame:
     return lines.where(dat.kind_of("file_name") != "")
 
 
-def _judged(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _judged(spark: SparkSession, tables_dir: str, kind: str | None = None) -> DataFrame:
+    """All judged drop lines, or those of one drop folder, which the scan can skip to."""
     lines = drop_lines(read_table(spark, tables_dir, "dat_lines"))
+    if kind:
+        lines = lines.where(F.col("file_name").startswith(f"drops/{kind}/"))
     return dat.judged_lines(dat.decode_dat_lines(lines))
 
 
@@ -64,7 +67,7 @@ def export_ratings_text(spark: SparkSession, ratings: DataFrame, out_dir: str) -
     back = spark.read.format("text").option("lineSep", "\n").load(out_dir).select(
         F.col("_metadata.file_path").alias("file_name"), F.lit(None).cast("int").alias("line_no"),
         F.col("value").alias("text"))
-    parsed = dat.judged_lines(back, kind=F.lit("ratings"), signed_rating=True).where(F.col("valid"))
+    parsed = dat.judged_lines(back, kind=F.lit("ratings"), signed=True).where(F.col("valid"))
     return parsed.select("user_id", "movie_id", "rating", "rated_at")
 
 
@@ -75,15 +78,15 @@ def run_decode_dat_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_parse_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dat.parse_rating_lines(_judged(spark, tables_dir))
+    return dat.parse_rating_lines(_judged(spark, tables_dir, "ratings"))
 
 
 def run_parse_user_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dat.parse_user_lines(_judged(spark, tables_dir))
+    return dat.parse_user_lines(_judged(spark, tables_dir, "users"))
 
 
 def run_parse_movie_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dat.parse_movie_lines(_judged(spark, tables_dir))
+    return dat.parse_movie_lines(_judged(spark, tables_dir, "movies"))
 
 
 def run_dat_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -109,8 +109,8 @@ def party_late_arrivals(source: DataFrame) -> DataFrame:
     the greatest valid_from that arrived on an earlier day."""
     rows = source.where(F.col("valid_from").isNotNull()).withColumn(
         "day", utc_date("inserted_at"))
-    positions = arrival_positions(rows)
-    late = rows.join(positions, "day", "inner").where(F.col("valid_from") <= F.col("max_seen"))
+    positions = arrival_positions(rows)  # one row per calendar day
+    late = rows.join(F.broadcast(positions), "day", "inner").where(F.col("valid_from") <= F.col("max_seen"))
     return late.select(text.unpad("party_id").alias("party_id"), "valid_from", "inserted_at",
                        "max_seen")
 

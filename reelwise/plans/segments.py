@@ -1,18 +1,10 @@
 """Audience segments: occupation and age band of each member.
 
 Ratings meet the movie catalog first (a bounded dimension Spark broadcasts by
-measured size). Member profiles grow with the data, so how they are joined
-depends on a size check made at run time:
-
-* profiles of at most ``BROADCAST_MEMBERS`` rows (counted, stopping one row
-  past the bound) are broadcast to the rating scan, and ratings are counted
-  per (segment, genre) with a partial aggregate: no rating row is shuffled;
-* larger profile tables take the shuffle path: ratings are first summed per
-  (member, genre) with a map-side partial aggregate and only those sums are
-  joined to the profiles, so a member with a third of all ratings contributes
-  one row per genre to the shuffle, not one per rating.
-
-Both paths give the same result.
+measured size). Member profiles grow with the data, so ratings are summed per
+(member, genre) with a map-side partial aggregate and only those sums are
+joined to the profiles: a member with a third of all ratings contributes one
+row per genre to the shuffle, not one per rating.
 """
 
 from __future__ import annotations
@@ -34,25 +26,10 @@ def member_segments(users: DataFrame) -> DataFrame:
                         labels.age_band("age").alias("age_band"))
 
 
-# Profiles up to this many rows are broadcast (a few tens of MB of segment
-# labels); beyond it the segment joins shuffle.
-BROADCAST_MEMBERS = 500_000
-
-
-def members_fit_broadcast(users: DataFrame, limit: int = BROADCAST_MEMBERS) -> bool:
-    """Whether the profiles hold at most ``limit`` rows, counting no further
-    than one row past the bound."""
-    return users.select("user_id").limit(limit + 1).count() <= limit
-
-
-def _segment_means(ratings: DataFrame, movie_keys: DataFrame, key: str, segs: DataFrame,
-                   broadcast_limit: int) -> DataFrame:
+def _segment_means(ratings: DataFrame, movie_keys: DataFrame, key: str,
+                   segs: DataFrame) -> DataFrame:
     """Mean non-null rating per (occupation, age_band, key) over catalog movies."""
     rated = ratings.where(F.col("rating").isNotNull()).join(movie_keys, "movie_id", "inner")
-    if members_fit_broadcast(segs, broadcast_limit):
-        joined = rated.join(F.broadcast(segs), "user_id", "inner")
-        return joined.groupBy("occupation", "age_band", key).agg(
-            F.avg("rating").alias("avg_rating"))
     sums = rated.groupBy("user_id", key).agg(F.sum("rating").cast("bigint").alias("s"),
                                             F.count(F.lit(1)).alias("n"))
     return sums.join(segs, "user_id", "inner").groupBy("occupation", "age_band", key).agg(
@@ -64,15 +41,14 @@ def _mean(sum_col: str, count_col: str):
 
 
 def segment_top_genre_sets(ratings: DataFrame, users: DataFrame, movies: DataFrame,
-                           n: int = 5, broadcast_limit: int = BROADCAST_MEMBERS) -> DataFrame:
+                           n: int = 5) -> DataFrame:
     """Per (occupation, age band), the ``n`` genre strings with the best mean
     rating, joined by '$$' in rank order.
 
     A genre string is the whole stored genres value; it is never split.
     """
     genre_sets = movies.where(F.col("genres").isNotNull()).select("movie_id", "genres")
-    means = _segment_means(ratings, genre_sets, "genres", member_segments(users),
-                           broadcast_limit)
+    means = _segment_means(ratings, genre_sets, "genres", member_segments(users))
     best = top_n_per_group(means, ["occupation", "age_band"],
                            [F.desc("avg_rating"), F.asc("genres")], n)
     return (ranked_list(best, ["occupation", "age_band"], "genres", "rank", "$$")
@@ -80,7 +56,7 @@ def segment_top_genre_sets(ratings: DataFrame, users: DataFrame, movies: DataFra
 
 
 def segment_genre_ranking(ratings: DataFrame, users: DataFrame, movies: DataFrame,
-                          n: int = 5, broadcast_limit: int = BROADCAST_MEMBERS) -> DataFrame:
+                          n: int = 5) -> DataFrame:
     """Per occupation and adult age band, the ``n`` single genres with the best
     mean rating: occupation, age_band, rank, genre, avg_rating.
 
@@ -90,14 +66,13 @@ def segment_genre_ranking(ratings: DataFrame, users: DataFrame, movies: DataFram
     adults = users.select("user_id", labels.occupation_label("occupation").alias("occupation"),
                           labels.adult_band("age").alias("age_band")) \
         .where(F.col("age_band").isNotNull())
-    means = _segment_means(ratings, genres, "genre", adults, broadcast_limit)
+    means = _segment_means(ratings, genres, "genre", adults)
     best = top_n_per_group(means, ["occupation", "age_band"],
                            [F.desc("avg_rating"), F.asc("genre")], n)
     return best.select("occupation", "age_band", "rank", "genre", "avg_rating")
 
 
-def segment_genre_means(users: DataFrame, ratings: DataFrame, movies: DataFrame,
-                        broadcast_limit: int = BROADCAST_MEMBERS) -> DataFrame:
+def segment_genre_means(users: DataFrame, ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Mean rating per raw occupation code, raw age code and genre string.
 
     Every member appears (one empty row when they rated nothing) and ratings
@@ -108,17 +83,11 @@ def segment_genre_means(users: DataFrame, ratings: DataFrame, movies: DataFrame,
     members = users.select("user_id", F.col("occupation").alias("occupation_code"),
                            F.col("age").alias("age_code"))
     keys = ["occupation_code", "age_code", "genres"]
-    if members_fit_broadcast(members, broadcast_limit):
-        # members are the preserved side of a right join, so they can be broadcast
-        seg = with_genres.join(F.broadcast(members), "user_id", "right")
-        grouped = seg.groupBy(*keys).agg(F.avg("rating").alias("avg_rating"),
-                                         F.count("rating").alias("n_ratings"))
-    else:
-        sums = with_genres.groupBy("user_id", "genres").agg(
-            F.sum("rating").cast("bigint").alias("s"), F.count("rating").alias("n"))
-        grouped = members.join(sums, "user_id", "left").groupBy(*keys).agg(
-            _mean("s", "n").alias("avg_rating"),
-            F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_ratings"))
+    sums = with_genres.groupBy("user_id", "genres").agg(
+        F.sum("rating").cast("bigint").alias("s"), F.count("rating").alias("n"))
+    grouped = members.join(sums, "user_id", "left").groupBy(*keys).agg(
+        _mean("s", "n").alias("avg_rating"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_ratings"))
     return grouped.select("occupation_code", "age_code", "genres",
                           labels.sql_occupation_label("occupation_code").alias("occupation"),
                           labels.sql_age_band("age_code").alias("age_band"),
@@ -133,20 +102,17 @@ def sorted_segment_means(means: DataFrame) -> DataFrame:
 
 
 def most_viewed_by_segment(ratings: DataFrame, users: DataFrame, movies: DataFrame,
-                           n: int = 5, broadcast_limit: int = BROADCAST_MEMBERS) -> DataFrame:
+                           n: int = 5) -> DataFrame:
     """Per (occupation, age band), the ``n`` most-viewed catalog movies.
 
     Views per (member, movie) hardly shrink the data, so rows are joined to
     their member's segment first and counted per (segment, movie) with a
-    partial aggregate. Profiles within the broadcast bound are broadcast, so
-    no rating row is shuffled; otherwise the one large shuffle is the member
-    join, where adaptive execution splits a member with very many rows.
+    partial aggregate. The member join is an inner join, where adaptive
+    execution splits a member with very many rows.
     """
     known = ratings.select("user_id", "movie_id").join(movies.select("movie_id"), "movie_id",
                                                        "left_semi")
     segs = member_segments(users)
-    if members_fit_broadcast(segs, broadcast_limit):
-        segs = F.broadcast(segs)
     seg = known.join(segs, "user_id", "inner")
     views = seg.groupBy("occupation", "age_band", "movie_id").agg(
         F.count(F.lit(1)).alias("views"))
@@ -155,29 +121,22 @@ def most_viewed_by_segment(ratings: DataFrame, users: DataFrame, movies: DataFra
     return best.select("occupation", "age_band", "rank", "movie_id", "views")
 
 
-def segment_rating_drift(ratings: DataFrame, users: DataFrame,
-                         broadcast_limit: int = BROADCAST_MEMBERS) -> DataFrame:
+def segment_rating_drift(ratings: DataFrame, users: DataFrame) -> DataFrame:
     """Per (occupation, age band) and UTC calendar quarter of rating time: the
     number and mean of non-null ratings, and the change from the segment's
     mean in the previous calendar quarter (null when that quarter has none).
 
-    Ratings are summed per segment and quarter (members broadcast behind the
-    size check, else pre-summed per member); the quarter-to-quarter comparison
-    is a self-join on that small segments x quarters table.
+    Ratings are summed per member and quarter before they meet the segments;
+    the quarter-to-quarter comparison is a self-join on that small segments x quarters table.
     """
     rated = ratings.where(F.col("rating").isNotNull()).select(
         "user_id", "rating", F.trunc(utc_date("rated_at"), "quarter").alias("quarter"))
     segs = member_segments(users)
-    if members_fit_broadcast(segs, broadcast_limit):
-        per_seg = rated.join(F.broadcast(segs), "user_id", "inner").groupBy(
-            "occupation", "age_band", "quarter").agg(
-            F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").cast("bigint").alias("s"))
-    else:
-        per_user = rated.groupBy("user_id", "quarter").agg(
-            F.count(F.lit(1)).alias("n"), F.sum("rating").cast("bigint").alias("s"))
-        per_seg = per_user.join(segs, "user_id", "inner").groupBy(
-            "occupation", "age_band", "quarter").agg(
-            F.sum("n").cast("bigint").alias("n_ratings"), F.sum("s").cast("bigint").alias("s"))
+    per_user = rated.groupBy("user_id", "quarter").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("rating").cast("bigint").alias("s"))
+    per_seg = per_user.join(segs, "user_id", "inner").groupBy(
+        "occupation", "age_band", "quarter").agg(
+        F.sum("n").cast("bigint").alias("n_ratings"), F.sum("s").cast("bigint").alias("s"))
     means = per_seg.select("occupation", "age_band", "quarter", "n_ratings",
                            (F.col("s") / F.col("n_ratings")).alias("avg_rating"))
     previous = means.select("occupation", "age_band",
@@ -191,8 +150,7 @@ def segment_rating_drift(ratings: DataFrame, users: DataFrame,
 RETENTION_OFFSETS = (1, 3, 6)
 
 
-def segment_cohort_retention(ratings: DataFrame, users: DataFrame,
-                             broadcast_limit: int = BROADCAST_MEMBERS) -> DataFrame:
+def segment_cohort_retention(ratings: DataFrame, users: DataFrame) -> DataFrame:
     """Per (occupation, age band) and cohort month (UTC month of a member's
     first rating): the members of the cohort and the share of them who rate
     again 1, 3 and 6 calendar months later (columns retained_1, retained_3,
@@ -210,14 +168,47 @@ def segment_cohort_retention(ratings: DataFrame, users: DataFrame,
     flags = offsets.groupBy("user_id", "cohort_month").agg(
         *[F.max((F.col("offset") == k).cast("int")).alias(f"_r{k}") for k in RETENTION_OFFSETS])
     segs = member_segments(users)
-    if members_fit_broadcast(segs, broadcast_limit):
-        segs = F.broadcast(segs)
     joined = flags.join(segs, "user_id", "inner")
     return joined.groupBy("occupation", "age_band", "cohort_month").agg(
         F.count(F.lit(1)).alias("members"),
         *[F.avg(f"_r{k}").alias(f"retained_{k}") for k in RETENTION_OFFSETS])
 
 
+def segment_genre_shift(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per (occupation, age band) and UTC calendar year: the genre whose share of
+    the segment's ratings grew most since the year before, if any grew.
+
+    Ratings are counted per member, year and genre string before anything is
+    joined to the profiles or split into genres. Growth is compared as an exact
+    whole number over the common denominator of a segment and year.
+    """
+    counted = (ratings.where(F.col("rating").isNotNull())
+               .select("user_id", "movie_id", F.year(utc_date("rated_at")).alias("year"))
+               .join(movies.select("movie_id", "genres"), "movie_id", "inner")
+               .groupBy("user_id", "year", "genres").agg(F.count(F.lit(1)).alias("n")))
+    segment = ["occupation", "age_band", "year"]
+    per_set = counted.join(member_segments(users), "user_id", "inner").groupBy(
+        *segment, "genres").agg(F.sum("n").alias("n"))
+    totals = per_set.groupBy(*segment).agg(F.sum("n").alias("total"))
+    per_genre = (per_set.select(*segment, "n", F.explode(F.array_distinct(
+        text.split_genres("genres"))).alias("genre"))
+        .groupBy(*segment, "genre").agg(F.sum("n").alias("n")))
+    next_year = (F.col("year") + 1).alias("year")
+    before = totals.select("occupation", "age_band", next_year,
+                           F.col("total").alias("total_before"))
+    genre_before = per_genre.select("occupation", "age_band", next_year, "genre",
+                                    F.col("n").alias("n_before"))
+    growth = (F.col("n").cast("decimal(19,0)") * F.col("total_before")
+              - F.col("n_before").cast("decimal(19,0)") * F.col("total"))
+    grown = (per_genre.join(totals, segment).join(before, segment)
+             .join(genre_before, [*segment, "genre"], "left").fillna(0, ["n_before"])
+             .withColumn("growth", growth).where(F.col("growth") > 0))
+    best = top_n_per_group(grown, segment, [F.desc("growth"), F.asc("genre")], 1)
+    return best.select(*segment, "genre",
+                       (F.col("n_before") / F.col("total_before")).alias("share_before"),
+                       (F.col("n") / F.col("total")).alias("share"))
+
+
 def segment_sizes(users: DataFrame, ratings: DataFrame) -> DataFrame:
     """Members, active raters and their rating rows per (occupation, age band)."""
     per_user = ratings.groupBy("user_id").agg(F.count(F.lit(1)).alias("rows"))
@@ -236,6 +227,11 @@ def inactive_members(users: DataFrame, ratings: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs
 
+def run_segment_genre_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = RatingTables.load(spark, tables_dir)
+    return segment_genre_shift(t.ratings, t.users, t.movies)
+
+
 def run_segment_top_genre_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ranked genre strings per segment, plus the
     ``occupation:::age_band##ranked_genres`` text report."""
@@ -406,3 +402,26 @@ SELECT s.occupation, s.age_band, f.cohort_month, count(*) AS members,
        avg(r1) AS retained_1, avg(r3) AS retained_3, avg(r6) AS retained_6
 FROM f JOIN seg s USING (user_id) GROUP BY 1, 2, 3
 """
+
+SEGMENT_GENRE_SHIFT_SQL = f"""
+WITH seg AS ({_SEGMENTS}),
+r AS (SELECT s.occupation, s.age_band, year(timezone('UTC', m.rated_at)) AS year, m.movie_id
+      FROM movie_ratings m JOIN seg s USING (user_id) JOIN movie_catalog c USING (movie_id)
+      WHERE m.rating IS NOT NULL),
+t AS (SELECT occupation, age_band, year, count(*) AS total FROM r GROUP BY ALL),
+g AS (SELECT DISTINCT movie_id, trim(e) AS genre
+      FROM (SELECT movie_id, unnest(string_split(genres, '|')) AS e FROM movie_catalog)
+      WHERE trim(e) <> ''),
+n AS (SELECT occupation, age_band, year, genre, count(*) AS n FROM r JOIN g USING (movie_id)
+      GROUP BY ALL),
+w AS (SELECT n.*, t.total, b.total AS total_before, coalesce(p.n, 0) AS n_before
+      FROM n JOIN t USING (occupation, age_band, year)
+      JOIN t b ON b.occupation = n.occupation AND b.age_band = n.age_band AND b.year = n.year - 1
+      LEFT JOIN n p ON p.occupation = n.occupation AND p.age_band = n.age_band
+                   AND p.year = n.year - 1 AND p.genre = n.genre),
+k AS (SELECT *, row_number() OVER (PARTITION BY occupation, age_band, year
+                ORDER BY n * total_before - n_before * total DESC, genre) AS rk
+      FROM w WHERE n * total_before > n_before * total)
+SELECT occupation, age_band, CAST(year AS INTEGER) AS year, genre, n_before / total_before AS share_before,
+       n / total AS share FROM k WHERE rk = 1
+"""

@@ -144,6 +144,23 @@ def test_export_round_trip(spark, sf001, scratch_dir):
     assert rows_of(spark_rows(back)) == rows_of(spark_rows(ratings))
 
 
+def test_export_keeps_times_before_1970_and_negative_numbers(spark, scratch_dir):
+    # made-up ratings with numbers that need a minus sign
+    rows = [(1, 2, 3, dt.datetime(1969, 7, 20, 20, 17)), (-4, -5, -1, dt.datetime(2020, 1, 1)),
+            (6, 7, None, dt.datetime(2020, 1, 1))]
+    ratings = spark.createDataFrame(
+        rows, "user_id BIGINT, movie_id BIGINT, rating INT, rated_at TIMESTAMP")
+    back = dat_load.export_ratings_text(spark, ratings, os.path.join(scratch_dir, "out"))
+    assert rows_of(spark_rows(back)) == rows_of(spark_rows(ratings))
+
+
+def test_seconds_beyond_any_timestamp_are_rejected(spark):
+    # made-up line whose seconds fit a BIGINT but no timestamp
+    lines = spark.createDataFrame([("drops/ratings/r.dat", 1, b"1::2::3::9223372036855")],
+                                  "file_name string, line_no int, line binary")
+    assert dat.judged_lines(dat.decode_dat_lines(lines)).first().reason == "bad_number"
+
+
 @pytest.mark.parametrize("tables", ["sf001", "odd"])
 def test_drop_jobs_match_sql(spark, request, tables):
     tables_dir = request.getfixturevalue(tables)

@@ -69,23 +69,3 @@ def test_results_do_not_depend_on_order_or_partitioning(spark, tables, parts):
                 lambda r: segments.segment_genre_ranking(r, tables.users, tables.movies),
                 lambda r: activity.latest_rating_per_pair(r)):
         assert rows_of(spark_rows(job(shuffled))) == rows_of(spark_rows(job(tables.ratings)))
-
-
-def test_segment_paths_agree(spark, tables):
-    """The broadcast path (small profiles) and the shuffle path give equal results."""
-    t = tables
-    for job in (segments.segment_top_genre_sets, segments.segment_genre_ranking,
-                segments.most_viewed_by_segment):
-        small = job(t.ratings, t.users, t.movies)
-        large = job(t.ratings, t.users, t.movies, broadcast_limit=0)
-        assert "BroadcastExchange" in final_plan_of(small)
-        assert rows_of(spark_rows(small)) == rows_of(spark_rows(large))
-    small = segments.segment_genre_means(t.users, t.ratings, t.movies)
-    large = segments.segment_genre_means(t.users, t.ratings, t.movies, broadcast_limit=0)
-    assert "BroadcastExchange" in final_plan_of(small)
-    assert rows_of(spark_rows(small)) == rows_of(spark_rows(large))
-
-
-def test_member_size_check_stops_past_the_bound(tables):
-    assert segments.members_fit_broadcast(tables.users, 10 ** 6)
-    assert not segments.members_fit_broadcast(tables.users, 5)

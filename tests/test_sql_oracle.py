@@ -3,7 +3,7 @@ on the regular tables and on the copy with nulls, repeats and repeated keys."""
 
 import pytest
 
-from reelwise.plans import activity, catalog, quality, segments
+from reelwise.plans import activity, catalog, movie_master, quality, segments
 from reelwise.sources.tables import RatingTables
 from tests.oracle import assert_same
 
@@ -28,6 +28,9 @@ CASES = [
     (quality.run_rating_quality_summary, quality.RATING_QUALITY_SUMMARY_SQL),
     (quality.run_orphan_rating_refs, quality.ORPHAN_RATING_REFS_SQL),
     (quality.run_profile_code_issues, quality.PROFILE_CODE_ISSUES_SQL),
+    (segments.run_segment_genre_shift, segments.SEGMENT_GENRE_SHIFT_SQL),
+    (movie_master.run_catalog_ranking, movie_master.CATALOG_RANKING_SQL),
+    (movie_master.run_merge_duplicate_movies, movie_master.MERGE_DUPLICATE_MOVIES_SQL),
 ]
 
 
@@ -71,9 +74,6 @@ def test_segment_rating_drift(spark, request, tables):
     tables_dir = request.getfixturevalue(tables)
     assert_same(segments.run_segment_rating_drift(spark, tables_dir), tables_dir,
                 segments.SEGMENT_RATING_DRIFT_SQL)
-    t = RatingTables.load(spark, tables_dir)
-    shuffled = segments.segment_rating_drift(t.ratings, t.users, broadcast_limit=0)
-    assert_same(shuffled, tables_dir, segments.SEGMENT_RATING_DRIFT_SQL)
 
 
 @pytest.mark.parametrize("tables", ["sf001", "odd"])
@@ -81,9 +81,6 @@ def test_segment_cohort_retention(spark, request, tables):
     tables_dir = request.getfixturevalue(tables)
     assert_same(segments.run_segment_cohort_retention(spark, tables_dir), tables_dir,
                 segments.SEGMENT_COHORT_RETENTION_SQL)
-    t = RatingTables.load(spark, tables_dir)
-    assert_same(segments.segment_cohort_retention(t.ratings, t.users, broadcast_limit=0),
-                tables_dir, segments.SEGMENT_COHORT_RETENTION_SQL)
 
 
 @pytest.mark.parametrize("tables", ["sf001", "odd"])

@@ -40,7 +40,7 @@ def test_prediction_beats_mean_on_held_out_ratings(spark, sf001):
     mean = train.agg(F.avg("rating")).first()[0]
     baseline = test.agg(F.sqrt(F.avg((F.col("rating") - F.lit(mean)) ** 2))).first()[0]
     assert recommend.rmse(model, test) < baseline
-    recs = recommend.recommend_unseen(model, train, k=5, margin=3)
+    recs = recommend.recommend_unseen(model, train, k=5)
     assert recs.join(train, ["user_id", "movie_id"]).count() == 0
     per_user = recs.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"), F.max("rank").alias("m"))
     assert per_user.where((F.col("n") != 5) | (F.col("m") != 5)).count() == 0
@@ -53,3 +53,25 @@ def test_held_out_accuracy_report(spark, sf001):
     overall = rows["all"]
     assert overall.n_test == sum(r.n_test for band, r in rows.items() if band != "all")
     assert overall.n_test > 0 and overall.rmse < overall.baseline_rmse
+
+
+def test_held_out_pairs_are_not_trained_on(spark, sf001):
+    t = RatingTables.load(spark, sf001)
+    data = recommend.training_ratings(t.ratings, t.movies, t.users)
+    train, _ = recommend.split_by_pair(data.repartition(3), 0.2, seed=7)
+    _, test = recommend.split_by_pair(data.repartition(11, "movie_id"), 0.2, seed=7)
+    assert train.join(test, ["user_id", "movie_id"]).count() == 0
+    assert train.count() + test.count() == data.count() and test.count() > 0
+
+
+def test_ids_beyond_32_bits(spark):
+    # made-up ratings of members and movies with very large ids
+    rows = [(2 ** 40 + u, 2 ** 50 + m, float(1 + (u + m) % 5)) for u in range(12) for m in range(9)
+            if (u * m) % 4]
+    train, users, movies = recommend.with_dense_ids(
+        spark.createDataFrame(rows, "user_id BIGINT, movie_id BIGINT, rating FLOAT"))
+    for ids, size in ((users, 9), (movies, 6)):
+        index = [name for name in ids.columns if name.endswith("_index")][0]
+        assert sorted(r[0] for r in ids.select(index).collect()) == list(range(size))
+    model = recommend.fit_als(spark, train.checkpoint(), recommend.AlsSettings(max_iter=2))
+    assert recommend.recommend_unseen(model, train, k=2).count() > 0
