@@ -1,10 +1,10 @@
 """Toxic passages: runs of words whose summed log-odds stand out, and a score for each text.
 
 Words and their beginnings (inflected forms share a stem) get the log-odds of standing in a toxic
-rather than a clean text, with a Dirichlet prior in proportion to their use in both. One linear scan finds every maximal-scoring passage. How high a
-passage scores by chance in clean text of a given length follows an extreme-value distribution,
-fitted on texts that the log-odds were not learned from; it turns the passages of a text into one
-probability.
+rather than a clean text, with a Dirichlet prior in proportion to their use in both. One linear
+scan finds every maximal-scoring passage. How high a passage scores by chance in clean text of a
+given length follows an extreme-value distribution, fitted on texts that the log-odds were not
+learned from; it turns the passages of a text into one probability.
 """
 
 from __future__ import annotations
