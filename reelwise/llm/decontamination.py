@@ -62,6 +62,21 @@ def winnowed(words: np.ndarray, firsts: np.ndarray, passage: int) -> tuple[np.nd
     return grams[place], place
 
 
+def distinct_places(words: np.ndarray, item: np.ndarray, places: np.ndarray,
+                    passage: int) -> np.ndarray:
+    """Which places to keep: one of those in an item with the same words all around.
+
+    They extend to the same passages, and an item that says one thing over and over would
+    otherwise match a text that does so too in every pair of places.
+    """
+    around = item[places].astype(np.uint64)
+    for step in range(-passage, passage):
+        at = np.clip(places + step, 0, len(words) - 1)
+        inside = (at == places + step) & (item[at] == item[places])
+        around = mixed(around) + np.where(inside, words[at], np.uint64(0))
+    return np.unique(around, return_index=True)[1]
+
+
 @dataclass
 class BenchmarkPart:
     """Hashes of some benchmark items, ready to be looked up."""
@@ -78,7 +93,10 @@ class BenchmarkPart:
     def of(cls, ids: list[str | None], texts: list[str], passage: int) -> BenchmarkPart:
         words, firsts = hashed_words(pa.array(texts, pa.string()))
         sizes = np.diff(firsts)
+        item = np.repeat(np.arange(len(ids)), sizes)
         hashes, places = winnowed(words, firsts, passage)
+        once = distinct_places(words, item, places, passage)
+        hashes, places = hashes[once], places[once]
         order = np.argsort(hashes, kind="stable")
         short = {}
         for size in np.unique(sizes[(sizes > 0) & (sizes < passage)]).tolist():
@@ -86,8 +104,7 @@ class BenchmarkPart:
             whole = gram_hashes(words, size)[firsts[items]]
             by_hash = np.argsort(whole, kind="stable")
             short[size] = whole[by_hash], items[by_hash]
-        return cls(ids, passage, words, np.repeat(np.arange(len(ids)), sizes), hashes[order],
-                   places[order], short)
+        return cls(ids, passage, words, item, hashes[order], places[order], short)
 
     def passages(self, words: np.ndarray, firsts: np.ndarray):
         """First word, end and item of every shared passage in the documents' words."""

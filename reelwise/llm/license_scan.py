@@ -163,10 +163,12 @@ def detections(words: str) -> list[Detection]:
              for rule in rules() if rule.keyword in words for match in rule.pattern.finditer(words)]
     found.sort(key=lambda x: (x.start, -x.end, -x.priority))
     kept: list[Detection] = []
+    reach: dict[int, int] = {}  # how far the kept detections of each priority go
     for one in found:
         # kept ones start no later, so one that reaches as far contains this one
-        if not any(other.end >= one.end and other.priority >= one.priority for other in kept):
+        if all(end < one.end for priority, end in reach.items() if priority >= one.priority):
             kept.append(one)
+            reach[one.priority] = one.end
     return kept
 
 
@@ -175,9 +177,14 @@ def scan(text: bytes) -> tuple[list[dict], list[dict]]:
     words = b" ".join([b"", *WORD.findall(text.lower()), b""]).decode()
     phrases = [Detection(*match.span(), label, 50) for phrase, label in PHRASES.items()
                for match in re.finditer(f"(?<= ){phrase}(?= )", words)]
-    return tuple([{"label": x.label, "start": words.count(" ", 0, x.start) - 1,
-                   "end": words.count(" ", 0, x.end), "confidence": x.priority / 100}
-                  for x in sorted(group)] for group in (phrases, detections(words)))
+    blanks = np.flatnonzero(np.frombuffer(words.encode("utf-32-le"), np.uint32) == ord(" "))
+
+    def in_words(found):
+        starts, ends = (np.searchsorted(blanks, [x[i] for x in found]).tolist() for i in (0, 1))
+        return [{"label": x.label, "start": start - 1, "end": end, "confidence": x.priority / 100}
+                for x, start, end in zip(found, starts, ends)]
+
+    return in_words(sorted(phrases)), in_words(sorted(detections(words)))
 
 
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")

@@ -9,9 +9,12 @@ that only look random (identifiers, digests, words).
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
+from itertools import accumulate
 from math import log2
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,18 +93,23 @@ def secret_spans(text: bytes) -> list[tuple[int, int, str]]:
     for candidate in candidates:
         found += [(candidate.start() + match.start(), candidate.start() + match.end(), "hex")
                   for match in LONG_HEX.finditer(candidate[0])]
-    fixed = len(found)
+    fixed = sorted(found)
+    starts, reach = [x[0] for x in fixed], list(accumulate((x[1] for x in fixed), max))
     for candidate in candidates:
         if (any(rule.fullmatch(candidate[0]) for rule in ALLOWED)
                 or DIGEST_LABEL.search(text[max(0, candidate.start() - 20):candidate.start()])):
             continue
         for start, end in random_spans(candidate[0]):
             start, end = start + candidate.start(), end + candidate.start()
-            if not any(a < end and start < b for a, b, _ in found[:fixed]):
+            before = bisect_left(starts, end)
+            if not before or reach[before - 1] <= start:
                 found.append((start, end, "entropy"))
     found.sort(key=lambda span: (span[0], KINDS.index(span[2])))
     if found and not text.isascii():
-        found = [(len(text[:a].decode()), len(text[:b].decode()), kind) for a, b, kind in found]
+        characters = np.flatnonzero((np.frombuffer(text, np.uint8) & 0xC0) != 0x80)
+        starts, ends = (np.searchsorted(characters, [x[i] for x in found]).tolist()
+                        for i in (0, 1))
+        found = list(zip(starts, ends, (kind for *_, kind in found)))
     return found
 
 

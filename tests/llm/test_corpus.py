@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -126,3 +127,11 @@ def test_maximal_passages_equal_brute_force():
 
         best = [x[2] for x in split(0, 12)]
         assert sorted(x[2] for x in toxic_passages.maximal_passages(scores)) == sorted(best)
+
+
+def test_one_word_over_and_over_on_both_sides():
+    part = decontamination.BenchmarkPart.of(["a", "b"], ["la " * 30_000, "la " * 9], 10)
+    words, firsts = decontamination.hashed_words(pa.array(["so " + "la " * 30_000, "la " * 8]))
+    starts, ends, items = part.passages(words, firsts)
+    assert decontamination.merged(starts, ends) == [{"start": 1, "end": 30_001}]
+    assert set(items.tolist()) == {0, 1}
