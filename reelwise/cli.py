@@ -17,14 +17,15 @@ import argparse
 import os
 import sys
 
-from reelwise.plans import (activity, catalog, dat_load, drops, ingest, movie_master, party,
-                            quality, recommend, reports, segments, sketches, suite)
+from reelwise.plans import (activity, catalog, dat_load, drop_reports, drops, ingest, movie_master,
+                            party, quality, rating_mart, recommend, reports, segments, similar,
+                            sketches, suite)
 from reelwise.session import build_session
 from reelwise.sources.jdbc import JdbcSource
 from reelwise.streaming import files, ratings
 
-BATCH_MODULES = (activity, catalog, dat_load, drops, ingest, movie_master, party, quality,
-                 recommend, reports, segments, sketches)
+BATCH_MODULES = (activity, catalog, dat_load, drop_reports, drops, ingest, movie_master, party,
+                 quality, rating_mart, recommend, reports, segments, similar, sketches)
 
 
 def batch_jobs() -> dict:

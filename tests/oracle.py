@@ -7,6 +7,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 
@@ -42,6 +43,8 @@ def _norm(value):
             return value.isoformat()
     if isinstance(value, (bytes, bytearray)):
         return bytes(value)
+    if isinstance(value, (list, np.ndarray)):
+        return tuple(map(_norm, value))
     if hasattr(value, "item"):
         return _norm(value.item())
     return value
@@ -50,7 +53,7 @@ def _norm(value):
 def rows_of(df: pd.DataFrame) -> list[tuple]:
     out = []
     for rec in df.itertuples(index=False, name=None):
-        out.append(tuple(_norm(None if (not isinstance(v, (list, tuple, bytes)) and pd.isna(v))
+        out.append(tuple(_norm(None if (not isinstance(v, (list, tuple, bytes, np.ndarray)) and pd.isna(v))
                                else v) for v in rec))
     return sorted(out, key=lambda r: tuple((v is None, str(type(v)), v if v is not None else 0)
                                            for v in r))

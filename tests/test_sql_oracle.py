@@ -3,7 +3,8 @@ on the regular tables and on the copy with nulls, repeats and repeated keys."""
 
 import pytest
 
-from reelwise.plans import activity, catalog, movie_master, quality, segments
+from reelwise.plans import (activity, catalog, drop_reports, movie_master, quality, rating_mart,
+                            segments, similar)
 from reelwise.sources.tables import RatingTables
 from tests.oracle import assert_same
 
@@ -31,6 +32,9 @@ CASES = [
     (segments.run_segment_genre_shift, segments.SEGMENT_GENRE_SHIFT_SQL),
     (movie_master.run_catalog_ranking, movie_master.CATALOG_RANKING_SQL),
     (movie_master.run_merge_duplicate_movies, movie_master.MERGE_DUPLICATE_MOVIES_SQL),
+    (drop_reports.run_reports_from_drops, drop_reports.REPORTS_FROM_DROPS_SQL),
+    (rating_mart.run_rating_mart_load, rating_mart.RATING_MART_SQL),
+    (similar.run_similar_movies, similar.SIMILAR_MOVIES_SQL),
 ]
 
 
