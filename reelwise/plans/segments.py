@@ -48,7 +48,12 @@ def segment_top_genre_sets(ratings: DataFrame, users: DataFrame, movies: DataFra
     A genre string is the whole stored genres value; it is never split.
     """
     genre_sets = movies.where(F.col("genres").isNotNull()).select("movie_id", "genres")
-    means = _segment_means(ratings, genre_sets, "genres", member_segments(users))
+    return best_genre_sets(
+        _segment_means(ratings, genre_sets, "genres", member_segments(users)), n)
+
+
+def best_genre_sets(means: DataFrame, n: int) -> DataFrame:
+    """The ``n`` best genre strings per (occupation, age band) as one ranked list."""
     best = top_n_per_group(means, ["occupation", "age_band"],
                            [F.desc("avg_rating"), F.asc("genres")], n)
     return (ranked_list(best, ["occupation", "age_band"], "genres", "rank", "$$")

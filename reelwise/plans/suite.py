@@ -1,11 +1,8 @@
 """The report suite: most viewed, top rated and segment genre lists in one run.
 
-The tables are loaded once. Both item reports come from one per-movie
-aggregation (views, rating count and mean), written once as a small table and
-read by both, so the fact table is scanned once for them; the segment report
-has its own per-(member, genre) aggregation.
-Each report is written as its own ordered text file and every written line
-is returned.
+The ratings are read once, into a small table of counts per audience segment and movie from which
+all three reports are made. Each report is written as its own ordered text file and every written
+line is returned.
 """
 
 from __future__ import annotations
@@ -18,23 +15,33 @@ from pyspark.sql import functions as F
 from reelwise.functions import text
 from reelwise.operators.io import materialize, write_report
 from reelwise.operators.ranking import top_k
-from reelwise.plans.segments import segment_top_genre_sets
+from reelwise.plans.segments import best_genre_sets, member_segments
 from reelwise.session import join_path, new_work_dir
 from reelwise.sources.tables import RatingTables
 
 
-def movie_report_stats(t: RatingTables) -> DataFrame:
-    """Views, rating count and mean per catalog movie: the input of both item reports."""
-    return t.ratings.groupBy("movie_id").agg(
+def segment_movie_counts(t: RatingTables) -> DataFrame:
+    """Views, ratings and their sum per occupation, age band and movie id.
+
+    Ratings of members without a profile count in a segment of nulls.
+    """
+    return t.ratings.join(member_segments(t.users), "user_id", "left").groupBy(
+        "occupation", "age_band", "movie_id").agg(
         F.count(F.lit(1)).alias("views"), F.count("rating").alias("n_ratings"),
-        F.avg("rating").alias("avg_rating")).join(
-        t.movies.select("movie_id", "title"), "movie_id", "inner")
+        F.sum("rating").alias("rating_sum"))
+
+
+def _totals(counts: DataFrame, *keys: str) -> DataFrame:
+    return counts.groupBy(*keys).agg(
+        F.sum("views").alias("views"), F.sum("n_ratings").alias("n_ratings"),
+        F.try_divide(F.sum("rating_sum").cast("double"), F.sum("n_ratings")).alias("avg_rating"))
 
 
-def report_lines(t: RatingTables, stats: DataFrame, k_viewed: int = 10, k_rated: int = 20,
+def report_lines(counts: DataFrame, movies: DataFrame, k_viewed: int = 10, k_rated: int = 20,
                  minimum: int = 40, n_genres: int = 5) -> DataFrame:
-    """report, line_no and line of the three reports; ``stats`` comes from
-    ``movie_report_stats``."""
+    """report, line_no and line of the three reports; ``counts`` comes from
+    ``segment_movie_counts``."""
+    stats = _totals(counts, "movie_id").join(movies.select("movie_id", "title"), "movie_id")
     viewed = top_k(stats, [F.desc("views"), F.asc("movie_id")], k_viewed).select(
         F.lit("most_viewed").alias("report"), F.col("position").alias("line_no"),
         text.views_line("views", "movie_id", "title").alias("line"))
@@ -42,7 +49,9 @@ def report_lines(t: RatingTables, stats: DataFrame, k_viewed: int = 10, k_rated:
                   [F.desc("avg_rating"), F.asc("movie_id")], k_rated).select(
         F.lit("top_rated").alias("report"), F.col("position").alias("line_no"),
         text.mean_line("avg_rating", "movie_id", "title").alias("line"))
-    segments = segment_top_genre_sets(t.ratings, t.users, t.movies, n_genres)
+    rated_sets = counts.where("occupation IS NOT NULL AND n_ratings > 0").join(
+        movies.where(F.col("genres").isNotNull()).select("movie_id", "genres"), "movie_id")
+    segments = best_genre_sets(_totals(rated_sets, "occupation", "age_band", "genres"), n_genres)
     seg_lines = segments.select(
         F.lit("segment_genres").alias("report"),
         F.row_number().over(Window.orderBy("occupation", "age_band")).alias("line_no"),
@@ -61,8 +70,8 @@ def write_report_suite(spark: SparkSession, tables_dir: str, out_dir: str) -> Da
     if _inside(out_dir, tables_dir) or _inside(tables_dir, out_dir):
         raise ValueError("the report folder must not overlap the input tables")
     tables = RatingTables.load(spark, tables_dir)
-    stats = materialize(movie_report_stats(tables), join_path(out_dir, "_movie_stats"))
-    lines = materialize(report_lines(tables, stats), join_path(out_dir, "_lines"))
+    counts = materialize(segment_movie_counts(tables), join_path(out_dir, "_counts"))
+    lines = materialize(report_lines(counts, tables.movies), join_path(out_dir, "_lines"))
     for report in ("most_viewed", "top_rated", "segment_genres"):
         write_report(lines.where(F.col("report") == report), ["line_no"], F.col("line"),
                      join_path(out_dir, report))
