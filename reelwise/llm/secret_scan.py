@@ -3,15 +3,15 @@
 Besides three fixed patterns, every long unbroken string is judged by the Shannon entropy of a
 sliding window, whose character counts are updated as it moves. The entropy that counts as random
 depends on the smallest character class that holds the string, and an allow-list drops strings
-that only look random (identifiers, digests, words).
+that only look random (identifiers, digests, words). A random string that a fixed pattern covers
+in part is listed besides the pattern's span; one that it covers whole is not.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import Counter
-from itertools import accumulate
 from math import log2
 
 import numpy as np
@@ -59,7 +59,10 @@ DIGEST_LABEL = re.compile(rb"(?:sha-?[0-9]{1,3}|md5|checksum|integrity)[\"']?\s*
 
 
 def random_spans(text: bytes) -> list[tuple[int, int]]:
-    """Spans of the string whose windows all have the entropy of random characters."""
+    """Spans of the string whose windows have the entropy of random characters.
+
+    Spans less than a window apart are one.
+    """
     least = next(bits for _, members, bits in CLASSES if members.fullmatch(text))
     counts = Counter(text[:WINDOW])
     # entropy = log2(WINDOW) - weight / WINDOW, with weight the sum of count * log2(count)
@@ -72,7 +75,7 @@ def random_spans(text: bytes) -> list[tuple[int, int]]:
                 counts[byte] = n + step
                 weight += (n + step) * log2(n + step or 1) - n * log2(n or 1)
         if log2(WINDOW) - weight / WINDOW >= least:
-            if spans and spans[-1][1] >= end - WINDOW:
+            if spans and spans[-1][1] > end - 2 * WINDOW:
                 spans[-1] = spans[-1][0], end
             else:
                 spans.append((end - WINDOW, end))
@@ -93,17 +96,27 @@ def secret_spans(text: bytes) -> list[tuple[int, int, str]]:
     for candidate in candidates:
         found += [(candidate.start() + match.start(), candidate.start() + match.end(), "hex")
                   for match in LONG_HEX.finditer(candidate[0])]
-    fixed = sorted(found)
-    starts, reach = [x[0] for x in fixed], list(accumulate((x[1] for x in fixed), max))
+    starts, ends = [], []  # of the stretches that the fixed patterns cover
+    for start, end, _ in sorted(found):
+        if ends and start <= ends[-1]:
+            ends[-1] = max(end, ends[-1])
+        else:
+            starts.append(start)
+            ends.append(end)
     for candidate in candidates:
         if (any(rule.fullmatch(candidate[0]) for rule in ALLOWED)
                 or DIGEST_LABEL.search(text[max(0, candidate.start() - 20):candidate.start()])):
             continue
         for start, end in random_spans(candidate[0]):
             start, end = start + candidate.start(), end + candidate.start()
-            before = bisect_left(starts, end)
-            if not before or reach[before - 1] <= start:
-                found.append((start, end, "entropy"))
+            before, after = bisect_right(starts, start), bisect_left(starts, end)
+            if before and ends[before - 1] >= end:
+                continue
+            # what is left beside the span, too short to be judged alone, belongs to the secret
+            left = max([candidate.start(), *ends[before - 1:before]])
+            right = min([candidate.end(), *starts[after:after + 1]])
+            found.append((left if 0 < start - left < WINDOW else start,
+                          right if right - end < WINDOW else end, "entropy"))
     found.sort(key=lambda span: (span[0], KINDS.index(span[2])))
     if found and not text.isascii():
         characters = np.flatnonzero((np.frombuffer(text, np.uint8) & 0xC0) != 0x80)
