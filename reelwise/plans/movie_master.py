@@ -14,8 +14,8 @@ from reelwise.sources.tables import RatingTables
 #: Weight of the squared offsets against the squared errors.
 OFFSET_PENALTY = 10.0
 
-#: Largest change of any movie's offset at which the offsets count as settled.
-SETTLED = 1e-4
+#: Distance that any movie's offset may have from its exact value.
+ERROR_ALLOWED = 1e-5
 
 
 def catalog_ranking(ratings: DataFrame, movies: DataFrame, minimum: int = 40) -> DataFrame:
@@ -68,27 +68,48 @@ def adjusted_movie_scores(ratings: DataFrame) -> DataFrame:
 
     Each member and movie has an offset from the overall mean; together they
     minimise the squared errors plus OFFSET_PENALTY times the squared offsets.
-    Members' and movies' offsets are solved for in turn until no movie's moves.
+    Taking the members' offsets out leaves one linear equation per movie, solved by conjugate
+    gradients. Its matrix has positive row sums and no positive entry off the diagonal, so no
+    offset is further from its exact value than the largest ratio of residual to row sum.
     """
     checkpoint_root(ratings.sparkSession)
     cells = (ratings.where(F.col("rating").between(1, 5)).groupBy("user_id", "movie_id")
              .agg(F.sum("rating").alias("stars"), F.count(F.lit(1)).alias("n")).checkpoint())
     mean = cells.agg(F.sum("stars") / F.sum("n")).first()[0]
-
-    def offsets(key, other, known):
-        rest = F.col("stars") - F.col("n") * (F.lit(mean) + F.col("offset"))
-        return cells.join(known, other).groupBy(key).agg(
-            (F.sum(rest) / (F.sum("n") + OFFSET_PENALTY)).alias("offset"))
-
     means = cells.groupBy("movie_id").agg((F.sum("stars") / F.sum("n")).alias("avg_rating"),
                                           F.sum("n").alias("n_ratings"))
-    known, moved = means.select("movie_id", F.lit(0.0).alias("offset")), mean
-    while moved and moved > SETTLED:
-        new = offsets("movie_id", "user_id", offsets("user_id", "movie_id", known)).checkpoint()
-        moved = new.join(known.withColumnRenamed("offset", "before"), "movie_id").agg(
-            F.max(F.abs(F.col("offset") - F.col("before")))).first()[0]
-        known = new
-    return means.join(known, "movie_id").select(
+    rest = F.col("stars") - F.col("n") * F.lit(mean)
+    member_weight = F.sum("n") + OFFSET_PENALTY
+    members = cells.groupBy("user_id").agg((F.sum(rest) / member_weight).alias("member_offset"),
+                                           (OFFSET_PENALTY / member_weight).alias("held"))
+    state = cells.join(members, "user_id").groupBy("movie_id").agg(
+        (F.sum("n") + OFFSET_PENALTY).alias("weight"),
+        (F.sum(F.col("n") * F.col("held")) + OFFSET_PENALTY).alias("row_sum"),
+        F.sum(rest - F.col("n") * F.col("member_offset")).alias("residual")).select(
+        "*", F.lit(0.0).alias("offset"), (F.col("residual") / F.col("weight")).alias("direction")
+    ).checkpoint()
+
+    def progress(state):
+        return state.agg(F.max(F.abs("residual") / F.col("row_sum")),
+                         F.sum(F.col("residual") ** 2 / F.col("weight"))).first()
+
+    error, size = progress(state)
+    while error and error > ERROR_ALLOWED:
+        shared = cells.join(state.select("movie_id", "direction"), "movie_id").groupBy(
+            "user_id").agg((F.sum(F.col("n") * F.col("direction")) / member_weight).alias("shared"))
+        shared = cells.join(shared, "user_id").groupBy("movie_id").agg(
+            F.sum(F.col("n") * F.col("shared")).alias("shared"))
+        state = state.join(shared, "movie_id").withColumn(
+            "image", F.col("weight") * F.col("direction") - F.col("shared")).drop(
+            "shared").checkpoint()
+        step = size / state.agg(F.sum(F.col("direction") * F.col("image"))).first()[0]
+        state = state.withColumns({"offset": F.col("offset") + step * F.col("direction"),
+                                   "residual": F.col("residual") - step * F.col("image")})
+        before = size
+        error, size = progress(state)
+        state = state.withColumn("direction", F.col("residual") / F.col("weight")
+                                 + size / before * F.col("direction")).drop("image")
+    return means.join(state, "movie_id").select(
         "movie_id", (F.col("offset") + F.lit(mean)).alias("score"), "avg_rating", "n_ratings")
 
 

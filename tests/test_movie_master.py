@@ -18,6 +18,21 @@ def test_adjusted_scores_match_the_exact_solution(spark):
     assert np.allclose([scores[i] for i in (1, 2, 3)], stars.mean() + exact[3:], rtol=1e-3)
 
 
+def test_adjusted_scores_stay_exact_for_members_with_many_ratings(spark):
+    # made-up ratings: 20 members rate about half of 15 movies, each 200 times
+    draw = np.random.default_rng(7)
+    users, movies = np.nonzero(draw.random((20, 15)) < 0.5)
+    stars = np.clip(draw.integers(1, 6, len(users)) + movies % 3 - 1, 1, 5)
+    rows = [(u, m, r, None) for u, m, r in zip(*(x.tolist() for x in (users, movies, stars)))]
+    ratings = spark.createDataFrame(rows, schemas.MOVIE_RATINGS).crossJoin(
+        spark.range(200)).drop("id")
+    design = np.hstack([np.eye(20)[users], np.eye(15)[movies]])
+    exact = np.linalg.solve(200 * design.T @ design + 10 * np.eye(35),
+                            200 * design.T @ (stars - stars.mean()))
+    scores = {r.movie_id: r.score for r in movie_master.adjusted_movie_scores(ratings).collect()}
+    assert np.allclose([scores[i] for i in range(15)], stars.mean() + exact[20:], rtol=1e-3)
+
+
 def test_merging_twice_changes_nothing(spark):
     # made-up catalog: ids 1 and 3 are one movie, null titles are not
     movies = spark.createDataFrame(
