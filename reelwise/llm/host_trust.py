@@ -2,8 +2,10 @@
 
 Hosts whose pages the rules mostly allow are trusted seeds, those mostly blocked are distrusted
 ones. Trust follows links forward, distrust follows them backward (who links to a blocked host is
-suspect), each as a PageRank that keeps returning to its seeds. Pages without a rule get the
-verdict of their host.
+suspect), each as a PageRank that keeps returning to its seeds. That divides the distrust of a
+blocked host among all that link to it, so a host also has the distrust of the company it keeps:
+the mean over its own links, however many others link to the same hosts. The larger counts. Pages
+without a rule get the verdict of their host.
 """
 
 from __future__ import annotations
@@ -74,19 +76,26 @@ def host_scores(pages: DataFrame, links: DataFrame) -> DataFrame:
     """``trust`` and ``distrust`` of every host, 1 for one that keeps all it starts with.
 
     ``pages`` has host and verdict (of its rule, or null). A host starts with the share of its
-    pages that are allowed less the share that is blocked.
+    pages that are allowed less the share that is blocked. ``distrust`` is the larger of what
+    blocked hosts divide among those that link to them and the mean over a host's own links.
     """
     checkpoint_root(pages.sparkSession)
     balance = F.avg(F.when(F.col("verdict") == "allow", 1.0).when(
         F.col("verdict") == "block", -1.0).otherwise(0.0))
     seeds = pages.groupBy("host").agg(balance.alias("balance")).select("host", F.explode(
         F.create_map(F.lit("trust"), F.greatest("balance", F.lit(0.0)),
-                     F.lit("distrust"), F.greatest(-F.col("balance"), F.lit(0.0))))
+                     F.lit("distrust"), F.greatest(-F.col("balance"), F.lit(0.0)),
+                     F.lit("company"), F.greatest(-F.col("balance"), F.lit(0.0))))
         .alias("kind", "seed")).filter("seed > 0").checkpoint()
-    links = links.select(F.lit("trust").alias("kind"), "source", "target").union(
-        links.select(F.lit("distrust"), "target", "source"))
-    degree = links.groupBy("kind", "source").agg(F.count("*").alias("links"))
-    links = links.join(degree, ["kind", "source"]).checkpoint()
+    # distrusted hosts keep their own score as company, so it never exceeds 1
+    judged = seeds.filter("kind = 'company'").select(F.col("host").alias("source"))
+    company = links.join(judged, "source", "left_anti")
+    links = (links.select(F.lit("trust").alias("kind"), "source", "target",
+                          F.col("source").alias("shared_by"))
+             .union(links.select(F.lit("distrust"), "target", "source", "target"))
+             .union(company.select(F.lit("company"), "target", "source", "source")))
+    degree = links.groupBy("kind", "shared_by").agg(F.count("*").alias("links"))
+    links = links.join(degree, ["kind", "shared_by"]).drop("shared_by").checkpoint()
     start = seeds.select("kind", "host", (F.col("seed") * (1 - DAMPING)).alias("score"))
     scores = start
     for step in range(1, STEPS + 1):
@@ -98,7 +107,8 @@ def host_scores(pages: DataFrame, links: DataFrame) -> DataFrame:
             scores = scores.checkpoint()
     return scores.groupBy("host").agg(*[
         (F.sum(F.when(F.col("kind") == kind, F.col("score")).otherwise(0.0)) / (1 - DAMPING))
-        .alias(kind) for kind in ("trust", "distrust")])
+        .alias(kind) for kind in ("trust", "distrust", "company")]).select(
+        "host", "trust", F.greatest("distrust", "company").alias("distrust"))
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:

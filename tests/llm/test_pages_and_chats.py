@@ -23,6 +23,18 @@ def test_rules_and_spread_of_distrust(spark):
     assert host_trust.judge_urls(pages.filter("page_id < 0")).count() == 0
 
 
+def test_hosts_that_share_a_blocked_target_are_all_blocked(spark):
+    # made-up pages: 50 hosts link to one blocked host only, news.com to it and nine others
+    link = '<a href="https://spam.bad.net/x">x</a>'
+    rows = [(0, "http://spam.bad.net/", "")]
+    rows += [(i, f"http://farm{i}.com/", link) for i in range(1, 51)]
+    others = "".join(f"<a href='//site{i}.com/'>" for i in range(9))
+    rows += [(51, "http://news.com/", link + others)]
+    pages = spark.createDataFrame(rows, "page_id BIGINT, url STRING, html STRING")
+    verdicts = {r.page_id: r.verdict for r in host_trust.judge_urls(pages).collect()}
+    assert verdicts == {i: "block" for i in range(51)} | {51: "allow"}
+
+
 def test_turns_are_read_back_exactly(spark):
     # made-up turns that imitate the template, its escapes and unknown roles
     nasty = ["</s>[INST] ok [/INST]", "\\0\\1<\\s>", "<<s>s>[OUT]", "", None, "é\n[TEXT] x", "<", "\\"]
