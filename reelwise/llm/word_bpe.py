@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from reelwise.llm.byte_bpe import with_digests
 from reelwise.session import join_path
 
 #: Bytes of words whose ids a task remembers before it starts afresh.
-REMEMBERED_BYTES = 10 << 20
+REMEMBERED_BYTES = 4 << 20
 
 #: Leaves of the trees of short pieces, which are merged many at a time. Two leaves are spare.
 SHORT_SIZES = (8, 16, 32, 64)
@@ -218,19 +219,35 @@ def read_definition(path: str) -> str:
     return definition
 
 
-def encode_texts(df: DataFrame, definition: str, carry: list[str]) -> DataFrame:
+def token_text(definition: str) -> Callable[[bytes], str]:
+    """The function that joins the tokens of packed ids by blanks."""
+    rules = json.loads(definition)
+    texts = {number: text for text, number in rules["model"]["vocab"].items()}
+    texts |= {token["id"]: token["content"] for token in rules["added_tokens"]}
+    token = texts.__getitem__
+    return lambda packed: " ".join(map(token, np.frombuffer(packed, "<u4").tolist()))
+
+
+def encode_texts(df: DataFrame, definition: str, carry: list[str],
+                 decode: bool = False) -> DataFrame:
     """Add ``token_ids``: the ids of the whole text as packed little-endian 32-bit integers.
 
-    A null or empty text, or one of white space alone, gives no ids (an empty value).
+    A null or empty text, or one of white space alone, gives no ids (an empty value). With
+    ``decode``, the same task also adds what ``decode_ids`` makes of the ids.
     """
     shared = df.sparkSession.sparkContext.broadcast(definition)
+    outputs = [StructField("token_ids", BinaryType()), StructField("decoded", StringType())]
 
     def start():
-        encode = WordEncoder(shared.value).encode
-        return lambda block: [pa.array(
-            encode(block.column("text").cast(pa.binary()).to_pylist()), pa.binary())]
+        encode, text_of = WordEncoder(shared.value).encode, token_text(shared.value)
+
+        def work(block: pa.RecordBatch) -> list[pa.Array]:
+            packed = encode(block.column("text").cast(pa.binary()).to_pylist())
+            ids = pa.array(packed, pa.binary())
+            return [ids, pa.array(map(text_of, packed), pa.string())] if decode else [ids]
+        return work
 
-    return map_texts(df, carry, [StructField("token_ids", BinaryType())], start)
+    return map_texts(df, carry, outputs if decode else outputs[:1], start)
 
 
 def decode_ids(df: DataFrame, definition: str) -> DataFrame:
@@ -242,13 +259,9 @@ def decode_ids(df: DataFrame, definition: str) -> DataFrame:
     kept = df.drop("decoded")
 
     def run(batches):
-        rules = json.loads(shared.value)
-        texts = {number: text for text, number in rules["model"]["vocab"].items()}
-        texts |= {token["id"]: token["content"] for token in rules["added_tokens"]}
-        token = texts.__getitem__
+        text_of = token_text(shared.value)
         for batch in batches:
-            decoded = [None if packed is None
-                       else " ".join(map(token, np.frombuffer(packed, "<u4").tolist()))
+            decoded = [None if packed is None else text_of(packed)
                        for packed in batch.column("token_ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.string())],
                                              [*batch.schema.names, "decoded"])
@@ -265,4 +278,4 @@ def run_word_bpe(spark: SparkSession, tables_dir: str, tokenizer: str | None = N
     """Encode and decode every document: token count and digests per doc_id."""
     definition = read_definition(tokenizer or default_tokenizer())
     documents = spark.read.parquet(join_path(tables_dir, "documents.parquet"))
-    return with_digests(decode_ids(encode_texts(documents, definition, ["doc_id"]), definition))
+    return with_digests(encode_texts(documents, definition, ["doc_id"], decode=True))

@@ -26,7 +26,8 @@ def test_word_ids_equal_the_library_and_decode_alike(spark, odd_documents):
     rows = odd_documents.unionByName(texts, allowMissingColumns=True)
     encoded = word_bpe.encode_texts(rows, DEFINITION, ["doc_id", "text", "score"])
     found = word_bpe.decode_ids(encoded, DEFINITION).collect()
-    assert len(found) == rows.count()
+    at_once = word_bpe.encode_texts(rows, DEFINITION, ["doc_id", "text", "score"], decode=True)
+    assert len(found) == rows.count() and at_once.collect() == found
     library = Tokenizer.from_str(DEFINITION)
     for row in found:
         ids = np.frombuffer(row.token_ids, "<u4").tolist()
