@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelwise.functions import text
+from reelwise.functions.time import utc_date
+from reelwise.plans.party import PARTY_VALIDITY_INTERVALS_SQL, party_versions
 from reelwise.sources.party_lines import (PARTY_LINE_FIELDS_SQL, parse_party_lines,
                                           party_line_rejects)
 from reelwise.sources.tables import read_table
@@ -78,6 +81,39 @@ def party_drop_reconciliation(drops: DataFrame, source: DataFrame) -> DataFrame:
         .where(F.col("side").isNotNull())
 
 
+def party_version_in_force(drops: DataFrame, source: DataFrame) -> DataFrame:
+    """Each landed line with the source version of its party that was valid on the landing day.
+
+    Only the distinct days on which a party landed are placed among its versions, in date order, and
+    take over the last version before them. So no line is compared with a range of versions, and a
+    party with very many lines is reduced before anything is sorted.
+    """
+    lines = parse_party_lines(drops).select(
+        "file_name", "line_no", text.unpad("party_id").alias("party_id"),
+        F.col("name").alias("landed_name"), utc_date("landed_at").alias("day"))
+    version = F.struct("valid_from", "record_type", "name")
+    versions = party_versions(source).select("party_id", F.col("valid_from").alias("day"),
+                                             version.alias("version"), F.lit(0).alias("asked"))
+    asked = (lines.where(F.col("party_id").isNotNull()).select("party_id", "day").distinct()
+             .withColumn("asked", F.lit(1)))
+    # a version that starts on the landing day is in force on it
+    until_now = (Window.partitionBy("party_id").orderBy("day", "asked")
+                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    in_force = (versions.unionByName(asked, allowMissingColumns=True)
+                .withColumn("version", F.last("version", ignorenulls=True).over(until_now))
+                .where("asked = 1").drop("asked"))
+    return lines.join(in_force, ["party_id", "day"], "left").select(
+        "file_name", "line_no", "party_id", "landed_name",
+        F.col("version.valid_from").alias("version_from"),
+        F.col("version.record_type").alias("version_type"),
+        F.col("version.name").alias("version_name"))
+
+
+def run_party_version_in_force(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return party_version_in_force(read_table(spark, tables_dir, "party_drops"),
+                                  read_table(spark, tables_dir, "party_source"))
+
+
 def run_party_drop_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return party_drop_reconciliation(read_table(spark, tables_dir, "party_drops"),
                                      read_table(spark, tables_dir, "party_source"))
@@ -120,3 +156,12 @@ SELECT CASE WHEN sk.source_rows IS NULL THEN 'landed_only' ELSE 'source_only' EN
 FROM lk FULL OUTER JOIN sk ON lk.party_id IS NOT DISTINCT FROM sk.party_id AND lk.vf = sk.vf
 WHERE lk.landed_lines IS NULL OR sk.source_rows IS NULL
 """
+
+PARTY_VERSION_IN_FORCE_SQL = PARTY_LINE_FIELDS_SQL + f"""
+SELECT r.file_name, r.line_no, rtrim(r.party_id, ' ') AS party_id, r.name AS landed_name,
+       v.valid_from AS version_from, v.record_type AS version_type, v.name AS version_name
+FROM r LEFT JOIN ({PARTY_VALIDITY_INTERVALS_SQL}) v
+  ON v.party_id = rtrim(r.party_id, ' ')
+ AND v.valid_from <= CAST(timezone('UTC', r.landed_at) AS DATE)
+ AND (v.valid_to IS NULL OR v.valid_to > CAST(timezone('UTC', r.landed_at) AS DATE))
+"""

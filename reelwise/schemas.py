@@ -47,6 +47,11 @@ DAT_LINES = T.StructType([
     T.StructField("line", T.BinaryType()),
 ])
 
+TITLE_ENTRIES = T.StructType([
+    T.StructField("entry_id", T.LongType()),
+    T.StructField("title", T.StringType()),
+])
+
 # The warehouse copy of the party history: every column is text, as in the
 # delimited external table the load feeds.
 PARTY_HISTORY = T.StructType([
@@ -57,6 +62,7 @@ PARTY_HISTORY = T.StructType([
 ])
 
 TABLE_SCHEMAS = {
+    "title_entries": TITLE_ENTRIES,
     "movie_ratings": MOVIE_RATINGS,
     "movie_catalog": MOVIE_CATALOG,
     "rater_profiles": RATER_PROFILES,

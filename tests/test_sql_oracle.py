@@ -3,8 +3,9 @@ on the regular tables and on the copy with nulls, repeats and repeated keys."""
 
 import pytest
 
-from reelwise.plans import (activity, catalog, drop_reports, movie_master, quality, rating_mart,
-                            segments, similar)
+from reelwise.plans import (activity, bursts, catalog, drop_reports, drops, member_store,
+                            movie_master, quality, rating_mart, segments, similar, sittings,
+                            typed_titles)
 from reelwise.sources.tables import RatingTables
 from tests.oracle import assert_same
 
@@ -35,6 +36,11 @@ CASES = [
     (drop_reports.run_reports_from_drops, drop_reports.REPORTS_FROM_DROPS_SQL),
     (rating_mart.run_rating_mart_load, rating_mart.RATING_MART_SQL),
     (similar.run_similar_movies, similar.SIMILAR_MOVIES_SQL),
+    (sittings.run_sittings, sittings.SITTINGS_SQL),
+    (bursts.run_movie_rating_bursts, bursts.MOVIE_RATING_BURSTS_SQL),
+    (drops.run_party_version_in_force, drops.PARTY_VERSION_IN_FORCE_SQL),
+    (typed_titles.run_near_equal_titles, typed_titles.NEAR_EQUAL_TITLES_SQL),
+    (member_store.run_segment_reports_bucketed, member_store.SEGMENT_REPORTS_SQL),
 ]
 
 
