@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
+from reelwise.llm.columns import named
+
 #: Bytes of text worked on at once; a longer text is a block by itself.
 BLOCK_BYTES = 2 << 20
 
@@ -36,8 +38,10 @@ def map_texts(df: DataFrame, carry: list[str], outputs: list[StructField],
     """
     new = {field.name.lower() for field in outputs}
     kept = [field for field in df.schema if field.name in carry and field.name.lower() not in new]
-    names = [field.name for field in kept]
-    read = names if "text" in names else [*names, "text"]
+    # the library cannot pass on a column with a dot in its name
+    names = ["text" if field.name == "text" else f"carried_{i}" for i, field in enumerate(kept)]
+    read = [named(field.name).alias(name) for field, name in zip(kept, names)]
+    read += [] if "text" in names else ["text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = start()
@@ -49,7 +53,9 @@ def map_texts(df: DataFrame, carry: list[str], outputs: list[StructField],
                 yield pa.RecordBatch.from_arrays(
                     [*columns, *work(block)], [*names, *(field.name for field in outputs)])
 
-    return df.select(*read).mapInArrow(run, StructType([*kept, *outputs]))
+    passed = [StructField(name, field.dataType) for field, name in zip(kept, names)]
+    return (df.select(*read).mapInArrow(run, StructType([*passed, *outputs]))
+            .toDF(*(field.name for field in [*kept, *outputs])))
 
 
 def blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelwise.llm.columns import packed, unpacked
 from reelwise.llm.labelled import labelled_sample
 from reelwise.session import join_path
 
@@ -105,14 +106,12 @@ def judge_quality(documents: DataFrame, trusted: DataFrame,
     """
     added = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
              "ngram_ratio", "kept")
-    helpers = ("words", "ones", "twos", "lines")
     # one constant, turned into an array while the query is planned
     listed = ",".join(map(str, bucket_weights(documents, trusted).tolist()))
     weights = F.split(F.lit(listed), ",").cast("array<double>")
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike("[^ \\t-\\r]"))
-    counted = repeated_words(with_computed(with_ngrams(documents.drop(*added, *helpers)),
-                                           lines=lines))
+    counted = repeated_words(with_computed(with_ngrams(packed(documents)), lines=lines))
 
     def total(ngrams):
         return F.aggregate(ngrams, F.lit(0.0),
@@ -127,7 +126,8 @@ def judge_quality(documents: DataFrame, trusted: DataFrame,
         n_dup_lines=(F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
         base_failed=failed, ngram_ratio=ratio)
     kept = ~F.col("base_failed") & (F.col("ngram_ratio") >= least_ratio)
-    return judged.withColumn("kept", kept).drop(*helpers)
+    own = [name for name in documents.columns if name.lower() not in added]
+    return unpacked(judged.withColumn("kept", kept), own, *added)
 
 
 def judge_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:

@@ -23,6 +23,12 @@ MIN_WORDS = 12
 RUN_TYPE = StructType([StructField(name, LongType()) for name in ("start", "length", "period")])
 
 
+def numbered(words: list) -> np.ndarray:
+    """A number for each word, from 0 on in the order in which words first occur."""
+    numbers = {}
+    return np.array([numbers.setdefault(word, len(numbers)) for word in words], np.int64)
+
+
 def sorted_suffixes(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts of all suffixes in sorted order, and the words each shares with the next one.
 
@@ -50,7 +56,7 @@ def sorted_suffixes(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def periodic_runs(codes: np.ndarray, min_words: int = MIN_WORDS) -> list[tuple[int, int, int]]:
-    """(start, length, period) of every maximal run, by start and then period.
+    """(start, length, period) of every maximal run of ``numbered`` words, by start and then period.
 
     A run has at least ``min_words`` words and two periods, its period is the smallest one, and no
     neighbouring word continues it.
@@ -114,11 +120,8 @@ def find_runs(df: DataFrame, carry: list[str], min_words: int = MIN_WORDS) -> Da
         def work(block: pa.RecordBatch) -> list[pa.Array]:
             found, collapsed = [], []
             for text in block.column("text").cast(pa.binary()).to_pylist():
-                words, numbers = text.split(), {}
-                codes = [numbers.setdefault(word, len(numbers)) for word in words]
-                # without a repeated word nothing can run
-                runs = (periodic_runs(np.array(codes, np.int64), min_words)
-                        if len(numbers) < len(words) else [])
+                words = text.split()
+                runs = periodic_runs(numbered(words), min_words)
                 found.append([dict(zip(RUN_TYPE.names, run)) for run in runs])
                 collapsed.append(b" ".join(without_repeats(words, runs)))
             kind = pa.list_(pa.struct([(name, pa.int64()) for name in RUN_TYPE.names]))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from reelwise.llm.arrow_text import map_texts
+from reelwise.llm.columns import named
 from reelwise.session import join_path
 
 #: Kinds in the order in which spans with the same start are listed.
@@ -47,12 +48,17 @@ CLASSES = (
     ("mixed", re.compile(rb"[A-Za-z0-9+/_=-]+"), 3.8),
 )
 
+#: A word, a number, or a short mark such as q3, mp4 or 10th.
+NAME_PART = rb"(?:[A-Za-z][a-z]*|[A-Z]+|[0-9]{1,8}|[A-Za-z]{1,3}[0-9]{1,2}|[0-9]{1,4}[a-z]{1,2})"
+
 #: Strings that are no secrets however random they look.
 ALLOWED = (
     re.compile(rb"[^0-9]*"),  # words, paths and rules of punctuation hold no digit
     re.compile(rb"[0-9_=/+-]*"),  # telephone, card and serial numbers, dates
     re.compile(rb"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"),  # UUIDs
     re.compile(rb"(?:[A-Za-z]+[/_-])+[A-Za-z]*[0-9]{1,8}"),  # names with a number at the end
+    # titles, dates and paths: words and numbers joined by marks
+    re.compile(rb"[+/_=-]*" + NAME_PART + rb"(?:[+/_=-]+" + NAME_PART + rb")+[+/_=-]*"),
 )
 DIGEST_LABEL = re.compile(rb"(?:sha-?[0-9]{1,3}|md5|checksum|integrity)[\"']?\s*[:=-]\s*[\"']?$",
                           re.IGNORECASE)
@@ -161,7 +167,7 @@ def mask_secrets(documents: DataFrame, mask: str = "[secret]") -> DataFrame:
             [masked(text, mask) for text in block.column("text").to_pylist()], pa.string())]
 
     return map_texts(documents, documents.columns, [StructField("text", StringType())],
-                     start).select(*documents.columns)
+                     start).select(*map(named, documents.columns))
 
 
 def run_secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -83,7 +83,8 @@ def plain_runs(words, least):
                 max_size=6), st.sampled_from([2, 3, 7, 12]))
 def test_runs_equal_a_search_over_all_periods(parts, least):
     words = [word for part, times in parts for word in part * times]
-    assert repeated_runs.periodic_runs(np.array(words, np.int64), least) == plain_runs(words, least)
+    found = repeated_runs.periodic_runs(repeated_runs.numbered(words), least)
+    assert found == plain_runs(words, least)
 
 
 def test_runs_of_odd_documents(odd_documents):
