@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from reelwise.llm.byte_bpe import (decode_ids, default_vocabulary, encode_texts, read_vocabulary,
                                    with_digests)
+from reelwise.llm.columns import packed, unpacked
 from reelwise.llm.decontamination import benchmark_hits
 from reelwise.llm.ngram_quality import judge_documents
 from reelwise.llm.secret_scan import mask_secrets
@@ -22,29 +23,39 @@ from reelwise.session import join_path, new_work_dir
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules and resemble trusted text."""
     labels = spark.read.parquet(join_path(sf_dir, "labels.parquet"))
-    return judge_documents(docs, labels).filter("kept").select(*docs.columns)
+    rows = packed(docs).withColumn("doc_id", F.col("document.doc_id"))
+    return unpacked(judge_documents(rows, labels).filter("kept"), docs.columns)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, the document with the least doc_id, once."""
-    first = (near_copy_groups(docs.select("doc_id", "text")).filter("doc_id = component_id")
-             .select("doc_id").distinct())
-    row = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    return (docs.join(first, "doc_id", "left_semi").withColumn("row_of_doc", row)
-            .filter("row_of_doc = 1").select(*docs.columns))
+    """One row of each group of near copies: that with the least doc_id, one without an id last.
+
+    Rows are told apart by doc_id and text, so different texts under one doc_id, or without any,
+    are different documents.
+    """
+    doc_id = F.col("document.doc_id")
+    rows = packed(docs).withColumn("key", F.struct(
+        doc_id.isNull().alias("unnamed"), doc_id, F.xxhash64("text").alias("text_hash")))
+    first = (near_copy_groups(rows.select(F.col("key").alias("doc_id"), "text"))
+             .filter("doc_id = component_id").select(F.col("doc_id").alias("key")).distinct())
+    row = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    return unpacked(rows.join(first, "key", "left_semi").withColumn("row", row).filter("row = 1"),
+                    docs.columns)
 
 
 def keep_unseen(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that share no passage with a benchmark item."""
     benchmark = spark.read.parquet(join_path(sf_dir, "benchmark.parquet"))
-    return (benchmark_hits(docs, benchmark, docs.columns).filter(F.size("hits") == 0)
-            .select(*docs.columns))
+    found = benchmark_hits(packed(docs), benchmark, ["document", "text"])
+    return unpacked(found.filter(F.size("hits") == 0), docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, secrets in their texts masked and their lengths counted anew."""
-    return mask_secrets(docs).withColumn("n_chars", F.length("text").cast("long")).select(
-        *docs.columns)
+    masked = mask_secrets(docs)
+    if "n_chars" in docs.columns:
+        masked = masked.withColumn("n_chars", F.length("text").cast("long"))
+    return masked
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
