@@ -16,7 +16,7 @@ from reelwise.functions import text
 from reelwise.operators.io import materialize, write_report
 from reelwise.operators.ranking import top_k
 from reelwise.plans.segments import best_genre_sets, member_segments
-from reelwise.session import join_path, new_work_dir
+from reelwise.session import join_path, local_path, new_work_dir
 from reelwise.sources.tables import RatingTables
 
 
@@ -60,7 +60,9 @@ def report_lines(counts: DataFrame, movies: DataFrame, k_viewed: int = 10, k_rat
 
 
 def _inside(path: str, folder: str) -> bool:
-    path, folder = os.path.abspath(path), os.path.abspath(folder)
+    """Whether a folder is, or lies in, another one, however the two paths are written."""
+    path, folder = (os.path.realpath(local_path(x)) if "://" not in x or x.startswith("file:")
+                    else x.rstrip("/") for x in (path, folder))
     return path == folder or path.startswith(folder.rstrip("/") + "/")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelwise import schemas
 from reelwise.functions.time import utc_date
-from reelwise.streaming.landing import MAX_FILE_AGE, start
+from reelwise.streaming.landing import MAX_FILE_AGE, start, write_snapshots
 
 
 def rating_stream(spark: SparkSession, landing_dir: str,
@@ -49,18 +49,13 @@ def distinct_ratings(ratings: DataFrame) -> DataFrame:
     return ratings.dropDuplicates(["user_id", "movie_id", "rating", "rated_at"])
 
 
-def _overwrite_snapshot(table_dir: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_dir)
-    return write
-
-
 def keep_aggregate_current(aggregate: DataFrame, table_dir: str, checkpoint_dir: str,
                            interval: str | None = None) -> StreamingQuery:
     """Run a streaming aggregate over everything landed so far and replace the
-    result table after each micro-batch (complete output of bounded state)."""
+    result after each micro-batch (complete output of bounded state). Read it
+    with ``latest_snapshot``."""
     return start(aggregate.writeStream.outputMode("complete")
-                 .foreachBatch(_overwrite_snapshot(table_dir))
+                 .foreachBatch(write_snapshots(table_dir))
                  .option("checkpointLocation", checkpoint_dir), interval)
 
 

@@ -31,6 +31,13 @@ def test_report_suite_refuses_to_write_into_inputs(spark, sf0001):
         suite.write_report_suite(spark, sf0001, os.path.join(sf0001, "reports"))
 
 
+def test_inputs_are_recognised_however_their_path_is_written():
+    assert suite._inside("file:/data/tables/out", "/data/tables")
+    assert suite._inside("/data/tables/", "file:///data/tables")
+    assert suite._inside("hdfs://a/tables/out", "hdfs://a/tables/")
+    assert not suite._inside("hdfs://a/tables2", "hdfs://a/tables")
+
+
 def test_prediction_beats_mean_on_held_out_ratings(spark, sf001):
     t = RatingTables.load(spark, sf001)
     data = recommend.training_ratings(t.ratings, t.movies, t.users)
