@@ -10,8 +10,6 @@ from __future__ import annotations
 
 import datetime as dt
 import time
-from collections.abc import Iterable
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,16 +21,16 @@ from reelwise.sources.tables import read_table
 #: Size of the sketches of raters (log2 of their registers); the standard error is 0.8%.
 SKETCH_SIZE = 14
 
-#: Months that are loaded at the same time.
-LOADS_AT_ONCE = 8
+#: Latest months that are loaded one by one, as they would arrive; all earlier ones are history.
+SINGLE_LOADS = 6
 
 PART_COLUMNS = ("movie_id BIGINT, views BIGINT, n_ratings BIGINT, rating_sum BIGINT, raters BINARY, "
                 "month DATE, load BIGINT")
 
 
-def movie_part(ratings: DataFrame) -> DataFrame:
-    """What the given ratings add to each movie's totals."""
-    return ratings.groupBy("movie_id").agg(
+def movie_parts(ratings: DataFrame, *keys: str) -> DataFrame:
+    """What the given ratings add to each movie's totals, per value of the ``keys``."""
+    return ratings.groupBy(*keys, "movie_id").agg(
         F.count(F.lit(1)).alias("views"), F.count("rating").alias("n_ratings"),
         F.coalesce(F.sum("rating"), F.lit(0)).cast("bigint").alias("rating_sum"),
         F.hll_sketch_agg("user_id", SKETCH_SIZE).alias("raters"))
@@ -41,16 +39,16 @@ def movie_part(ratings: DataFrame) -> DataFrame:
 def load_month(ratings: DataFrame, parts_dir: str, month: dt.date) -> None:
     """Store the part of one month, whose ratings alone are given, in place of an earlier one."""
     folder = join_path(parts_dir, f"month={month.isoformat()}", f"load={time.time_ns()}")
-    movie_part(ratings).write.parquet(folder)
+    movie_parts(ratings).write.parquet(folder)
 
 
-def load_months(months: Iterable[dt.date], ratings: DataFrame, parts_dir: str) -> None:
-    """Load several different months, some at a time, from ratings partitioned by ``month``."""
-    def load(month: dt.date) -> None:
-        load_month(ratings.where(F.col("month") == F.lit(month)), parts_dir, month)
+def load_history(ratings: DataFrame, parts_dir: str) -> None:
+    """Store the parts of many months in one job; ``ratings`` name their ``month``.
 
-    with ThreadPoolExecutor(LOADS_AT_ONCE) as pool:
-        list(pool.map(load, months))
+    Each part is what :func:`load_month` makes of its month's ratings.
+    """
+    (movie_parts(ratings, "month").withColumn("load", F.lit(time.time_ns()))
+     .write.mode("append").partitionBy("month", "load").parquet(parts_dir))
 
 
 def stored_parts(spark: SparkSession, parts_dir: str) -> DataFrame:
@@ -77,7 +75,7 @@ def movie_stats_by_month(parts: DataFrame) -> DataFrame:
 
 
 def run_movie_stats_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load every month that has ratings, latest first, and one of them again."""
+    """Load the latest months one by one, the last of them again, and the history before them."""
     work = new_work_dir(spark, "movie_stats_by_month")
     # ratings arrive as one table: they are dealt by month once, so that a load reads one month only
     staged = join_path(work, "ratings")
@@ -87,10 +85,13 @@ def run_movie_stats_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     months = [row.month for row in ratings.select("month").distinct().orderBy(F.desc("month"))
               .collect()]
     parts_dir = join_path(work, "parts")
+    recent, earlier = months[:SINGLE_LOADS], months[SINGLE_LOADS:]
     if not months:
         return movie_stats_by_month(spark.createDataFrame([], PART_COLUMNS).drop("load"))
-    load_months(months, ratings, parts_dir)
-    load_months(months[:1], ratings, parts_dir)
+    for month in recent + recent[:1]:
+        load_month(ratings.where(F.col("month") == F.lit(month)), parts_dir, month)
+    if earlier:
+        load_history(ratings.where(F.col("month") <= F.lit(earlier[0])), parts_dir)
     return movie_stats_by_month(stored_parts(spark, parts_dir))
 
 
