@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelwise.operators.io import materialize
+
 
 def sort_descending(df: DataFrame, metric: str, key: str) -> DataFrame:
     """Whole result ordered by ``metric`` descending, ties by ``key`` ascending.
@@ -54,3 +56,21 @@ def ranked_list(df: DataFrame, keys: Sequence[str], item: str, rank: str,
     items = F.array_sort(F.collect_list(F.struct(F.col(rank).alias("r"), F.col(item).alias("v"))))
     return df.groupBy(*keys).agg(F.array_join(F.transform(items, lambda x: x["v"]), sep)
                                  .alias("ranked"))
+
+
+def numbered(df: DataFrame, key: str, path: str, number: str = "number") -> DataFrame:
+    """All rows numbered 1, 2, 3 ... by ``key``, which no two rows share.
+
+    Rows are sorted across tasks and written to ``path``; each task's rows follow on those of the
+    tasks before it, so only one count per task is ever brought together.
+    """
+    sorted_rows = df.orderBy(key).select("*", F.monotonically_increasing_id().alias("_row"))
+    # the upper bits of that id are the task, the lower 33 the row's place in it
+    placed = materialize(sorted_rows, path).select(
+        "*", F.shiftright("_row", 33).alias("_task"),
+        F.col("_row").bitwiseAND((1 << 33) - 1).alias("_place"))
+    before = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    tasks = placed.groupBy("_task").agg(F.count(F.lit(1)).alias("_rows")).select(
+        "_task", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+    return placed.join(tasks, "_task").select(
+        *df.columns, (F.col("_before") + F.col("_place") + 1).alias(number))

@@ -157,7 +157,7 @@ d AS (SELECT file_name, line_no,
              CASE WHEN suffix(t1, chr(13)) THEN t1[1:length(t1) - 1] ELSE t1 END AS text FROM b)
 """
 
-_JUDGED_ALL = _DECODED_ALL + """,
+JUDGED_LINES_SQL = _DECODED_ALL + """,
 k AS (SELECT *, regexp_extract(file_name, '^drops/(ratings|users|movies)/', 1) AS kind,
              trim(text, ' ') = '' AS blank FROM d),
 f AS (SELECT *, string_split(CASE WHEN kind = 'movies' THEN text ELSE trim(text, ' ') END, '::')
@@ -184,17 +184,17 @@ j AS (SELECT *,
 
 DECODE_DAT_TEXT_SQL = _DECODED_ALL + "SELECT file_name, line_no, text FROM d"
 
-PARSE_MOVIE_LINES_SQL = _JUDGED_ALL + """
+PARSE_MOVIE_LINES_SQL = JUDGED_LINES_SQL + """
 SELECT file_name, line_no, CAST(f[1] AS BIGINT) AS movie_id, nullif(f[2], '') AS title,
        nullif(f[3], '') AS genres
 FROM j WHERE kind = 'movies' AND NOT blank AND reason IS NULL
 """
 
-DAT_LINE_REJECTS_SQL = _JUDGED_ALL + """
+DAT_LINE_REJECTS_SQL = JUDGED_LINES_SQL + """
 SELECT file_name, line_no, kind, text, reason FROM j WHERE reason IS NOT NULL
 """
 
-DAT_DROP_LOAD_SQL = _JUDGED_ALL + """
+DAT_DROP_LOAD_SQL = JUDGED_LINES_SQL + """
 SELECT file_name, kind, count(*) AS lines, count(*) FILTER (WHERE blank) AS blank,
        count(*) FILTER (WHERE NOT blank AND reason IS NULL) AS loaded,
        count(reason) AS rejected

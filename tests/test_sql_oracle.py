@@ -3,9 +3,9 @@ on the regular tables and on the copy with nulls, repeats and repeated keys."""
 
 import pytest
 
-from reelwise.plans import (activity, bursts, catalog, drop_reports, drops, member_store,
-                            movie_master, quality, rating_mart, segments, similar, sittings,
-                            typed_titles)
+from reelwise.plans import (activity, bursts, catalog, drop_reports, drops, master_refresh,
+                            member_store, movie_master, quality, rating_mart, release, segments,
+                            similar, sittings, typed_titles)
 from reelwise.sources.tables import RatingTables
 from tests.oracle import assert_same
 
@@ -41,6 +41,9 @@ CASES = [
     (drops.run_party_version_in_force, drops.PARTY_VERSION_IN_FORCE_SQL),
     (typed_titles.run_near_equal_titles, typed_titles.NEAR_EQUAL_TITLES_SQL),
     (member_store.run_segment_reports_bucketed, member_store.SEGMENT_REPORTS_SQL),
+    (release.run_dataset_release, release.DATASET_RELEASE_SQL),
+    (release.run_release_contents, release.RELEASE_CONTENTS_SQL),
+    (master_refresh.run_master_data_refresh, master_refresh.MASTER_DATA_REFRESH_SQL),
 ]
 
 
