@@ -21,7 +21,9 @@ RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block"
 
 #: Share of a host's score that it passes on.
 DAMPING = 0.85
-STEPS = 12
+
+#: Scores are settled when no host can expect more than this on top of its score.
+SETTLED = 0.01
 
 #: Steps planned together before their result is written out.
 STEPS_AT_ONCE = 3
@@ -96,18 +98,25 @@ def host_scores(pages: DataFrame, links: DataFrame) -> DataFrame:
              .union(company.select(F.lit("company"), "target", "source", "source")))
     degree = links.groupBy("kind", "shared_by").agg(F.count("*").alias("links"))
     links = links.join(degree, ["kind", "shared_by"]).drop("shared_by").checkpoint()
-    start = seeds.select("kind", "host", (F.col("seed") * (1 - DAMPING)).alias("score"))
-    scores = start
-    for step in range(1, STEPS + 1):
-        passed = (links.join(scores.withColumnRenamed("host", "source"), ["kind", "source"])
-                  .select("kind", F.col("target").alias("host"),
-                          (F.col("score") / F.col("links") * DAMPING).alias("score")))
-        scores = passed.union(start).groupBy("kind", "host").agg(F.sum("score").alias("score"))
-        if step % STEPS_AT_ONCE == 0:
-            scores = scores.checkpoint()
+    scores = seeds.select("kind", "host", F.col("seed").alias("score"),
+                          F.col("seed").alias("arrived"))
+    most = 1.0
+    # of what arrives at a host, DAMPING moves on, DAMPING of that again, and so on
+    while most and most * DAMPING / (1 - DAMPING) > SETTLED:
+        for _ in range(STEPS_AT_ONCE):
+            passed = (links.join(scores.select("kind", F.col("host").alias("source"), "arrived")
+                                 .filter("arrived > 0"), ["kind", "source"])
+                      .select("kind", F.col("target").alias("host"), F.lit(0.0).alias("score"),
+                              (F.col("arrived") / F.col("links") * DAMPING).alias("arrived")))
+            scores = (passed.union(scores.withColumn("arrived", F.lit(0.0)))
+                      .groupBy("kind", "host").agg(F.sum("score").alias("score"),
+                                                   F.sum("arrived").alias("arrived"))
+                      .withColumn("score", F.col("score") + F.col("arrived")))
+        scores = scores.checkpoint()
+        most = scores.agg(F.max("arrived")).first()[0]
     return scores.groupBy("host").agg(*[
-        (F.sum(F.when(F.col("kind") == kind, F.col("score")).otherwise(0.0)) / (1 - DAMPING))
-        .alias(kind) for kind in ("trust", "distrust", "company")]).select(
+        F.sum(F.when(F.col("kind") == kind, F.col("score")).otherwise(0.0)).alias(kind)
+        for kind in ("trust", "distrust", "company")]).select(
         "host", "trust", F.greatest("distrust", "company").alias("distrust"))
 
 

@@ -1,5 +1,6 @@
 """URL verdicts and chat formatting: rules, spreading trust, and exact read-back."""
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from reelwise.llm import chat_format, host_trust
@@ -51,3 +52,31 @@ def test_turns_are_read_back_exactly(spark):
         learned = [s.text for s in found[conv].segments if s.loss]
         assert len(learned) == sum(role == "assistant" for role, _ in expected)
     assert [found[i].valid for i in (1, 2, 3, 4)] == [True, False, False, True]
+
+
+def test_host_scores_equal_the_solved_equations(spark):
+    # made-up hosts: a ring, in which scores settle slowly, with random links across it
+    random = np.random.default_rng(4)
+    count = 14
+    linked = np.roll(np.eye(count), 1, axis=1) + (random.random((count, count)) < 0.1) > 0
+    np.fill_diagonal(linked, False)
+    seeds = {0: "allow", 3: "block", 4: "block", 9: "allow"}
+    pages = spark.createDataFrame([(f"h{n}", seeds.get(n)) for n in range(count)],
+                                  "host string, verdict string")
+    links = spark.createDataFrame([(f"h{a}", f"h{b}") for a, b in np.argwhere(linked).tolist()],
+                                  "source string, target string")
+    found = {row.host: row for row in host_trust.host_scores(pages, links).collect()}
+
+    def solved(steps, verdict):
+        start = np.array([float(seeds.get(n) == verdict) for n in range(count)])
+        return np.linalg.solve(np.eye(count) - host_trust.DAMPING * steps, start)
+
+    forward = (linked / linked.sum(axis=1, keepdims=True)).T
+    backward = linked / linked.sum(axis=0, keepdims=True)
+    company = linked / linked.sum(axis=1, keepdims=True)
+    company[[n for n, verdict in seeds.items() if verdict == "block"]] = 0
+    trust = solved(forward, "allow")
+    distrust = np.maximum(solved(backward, "block"), solved(company, "block"))
+    for n in range(count):
+        assert abs(found[f"h{n}"].trust - trust[n]) < 2 * host_trust.SETTLED
+        assert abs(found[f"h{n}"].distrust - distrust[n]) < 2 * host_trust.SETTLED
