@@ -98,22 +98,21 @@ def host_scores(pages: DataFrame, links: DataFrame) -> DataFrame:
              .union(company.select(F.lit("company"), "target", "source", "source")))
     degree = links.groupBy("kind", "shared_by").agg(F.count("*").alias("links"))
     links = links.join(degree, ["kind", "shared_by"]).drop("shared_by").checkpoint()
-    scores = seeds.select("kind", "host", F.col("seed").alias("score"),
-                          F.col("seed").alias("arrived"))
-    most = 1.0
-    # of what arrives at a host, DAMPING moves on, DAMPING of that again, and so on
-    while most and most * DAMPING / (1 - DAMPING) > SETTLED:
+    start = seeds.select("kind", "host", F.col("seed").alias("score"))
+    scores, change = start, 1.0
+    # each step passes DAMPING of the last change on, so this much of it is still to come
+    to_come = DAMPING ** STEPS_AT_ONCE / (1 - DAMPING ** STEPS_AT_ONCE)
+    while change and change * to_come > SETTLED:
+        before = scores
         for _ in range(STEPS_AT_ONCE):
-            passed = (links.join(scores.select("kind", F.col("host").alias("source"), "arrived")
-                                 .filter("arrived > 0"), ["kind", "source"])
-                      .select("kind", F.col("target").alias("host"), F.lit(0.0).alias("score"),
-                              (F.col("arrived") / F.col("links") * DAMPING).alias("arrived")))
-            scores = (passed.union(scores.withColumn("arrived", F.lit(0.0)))
-                      .groupBy("kind", "host").agg(F.sum("score").alias("score"),
-                                                   F.sum("arrived").alias("arrived"))
-                      .withColumn("score", F.col("score") + F.col("arrived")))
+            passed = (links.join(scores.withColumnRenamed("host", "source"), ["kind", "source"])
+                      .select("kind", F.col("target").alias("host"),
+                              (F.col("score") / F.col("links") * DAMPING).alias("score")))
+            scores = passed.union(start).groupBy("kind", "host").agg(F.sum("score").alias("score"))
         scores = scores.checkpoint()
-        most = scores.agg(F.max("arrived")).first()[0]
+        change = (scores.union(before.withColumn("score", -F.col("score")))
+                  .groupBy("kind", "host").agg(F.sum("score").alias("change"))
+                  .agg(F.max("change")).first()[0])
     return scores.groupBy("host").agg(*[
         F.sum(F.when(F.col("kind") == kind, F.col("score")).otherwise(0.0)).alias(kind)
         for kind in ("trust", "distrust", "company")]).select(
