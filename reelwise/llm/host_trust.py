@@ -105,7 +105,9 @@ def host_scores(pages: DataFrame, links: DataFrame) -> DataFrame:
     while change and change * to_come > SETTLED:
         before = scores
         for _ in range(STEPS_AT_ONCE):
-            passed = (links.join(scores.withColumnRenamed("host", "source"), ["kind", "source"])
+            # broadcast tables would pile up on the driver, one a step
+            passed = (links.join(scores.withColumnRenamed("host", "source").hint("merge"),
+                                 ["kind", "source"])
                       .select("kind", F.col("target").alias("host"),
                               (F.col("score") / F.col("links") * DAMPING).alias("score")))
             scores = passed.union(start).groupBy("kind", "host").agg(F.sum("score").alias("score"))
