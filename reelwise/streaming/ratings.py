@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelwise import schemas
 from reelwise.functions.time import utc_date
-from reelwise.streaming.landing import MAX_FILE_AGE, start, write_snapshots
+from reelwise.streaming.landing import MAX_FILE_AGE, limit_batches, start, write_snapshots
 
 
 def rating_stream(spark: SparkSession, landing_dir: str,
@@ -24,9 +24,7 @@ def rating_stream(spark: SparkSession, landing_dir: str,
     """Ratings landing as Parquet files, read with the declared schema."""
     reader = (spark.readStream.schema(schemas.MOVIE_RATINGS).option("recursiveFileLookup", "true")
               .option("maxFileAge", MAX_FILE_AGE))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(landing_dir)
+    return limit_batches(reader, max_files_per_trigger).parquet(landing_dir)
 
 
 def movie_views(ratings: DataFrame) -> DataFrame:
