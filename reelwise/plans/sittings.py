@@ -1,13 +1,15 @@
 """Sittings: a member's ratings that follow each other without a long pause.
 
 Ratings are first summed per member and slot of the clock as wide as the pause: those in one slot
-always belong together, so a member with very many ratings is reduced in every task before anything is
+always belong together, so a member with very many ratings is reduced by many tasks before anything is
 sorted. Sittings merge in the same way as slots do. A stream therefore stores the sittings of each
 micro-batch, and readers merge them; a rating counts however late it comes.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,18 +21,30 @@ from reelwise.streaming.ratings import rating_stream
 #: Longest pause within a sitting.
 GAP_MINUTES = 30
 
+#: Rows that one task groups or sorts, on average. Nearly every rating may be a group of its own.
+TASK_ROWS = 1_000_000
+
 SITTING_COLUMNS = ("user_id BIGINT, started_at TIMESTAMP, ended_at TIMESTAMP, views BIGINT, "
                    "n_ratings BIGINT, rating_sum BIGINT")
 
 
+def spread(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """``df`` dealt by ``keys`` to more tasks the more ``rows`` there are, so none needs more memory."""
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / TASK_ROWS))
+    return df.repartition(tasks, *keys)
+
+
 def sittings(ratings: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
     """Each member's sittings with their rows, non-null ratings and the sum of these."""
     micros, gap = F.unix_micros("rated_at"), gap_minutes * 60_000_000
-    slots = ratings.groupBy("user_id", (micros - F.pmod(micros, F.lit(gap))).alias("slot")).agg(
+    rows = ratings.count()
+    slotted = ratings.select("user_id", "rated_at", "rating",
+                             (micros - F.pmod(micros, F.lit(gap))).alias("slot"))
+    slots = spread(slotted, rows, "user_id", "slot").groupBy("user_id", "slot").agg(
         F.min("rated_at").alias("started_at"), F.max("rated_at").alias("ended_at"),
         F.count(F.lit(1)).alias("views"), F.count("rating").alias("n_ratings"),
         F.coalesce(F.sum("rating"), F.lit(0)).cast("bigint").alias("rating_sum"))
-    return merge_sittings(slots.drop("slot"), gap_minutes)
+    return merge_sittings(spread(slots.drop("slot"), rows, "user_id"), gap_minutes)
 
 
 def merge_sittings(parts: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
@@ -67,7 +81,8 @@ def keep_sittings(spark: SparkSession, landing_dir: str, table_dir: str, checkpo
 
 def current_sittings(spark: SparkSession, table_dir: str) -> DataFrame:
     """All sittings of the ratings that the stream has stored so far."""
-    return with_mean_rating(merge_sittings(read_batches(spark, table_dir, SITTING_COLUMNS)))
+    parts = read_batches(spark, table_dir, SITTING_COLUMNS)
+    return with_mean_rating(merge_sittings(spread(parts, parts.count(), "user_id")))
 
 
 def run_sittings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -39,6 +39,17 @@ def test_a_month_loaded_again_counts_once_and_large_audiences_stay_close(spark,
     assert abs(first.raters - 30_000) < 1500 and abs(second.raters - 60_000) < 3000
 
 
+def test_sittings_of_more_ratings_are_found_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sittings, "TASK_ROWS", 100, raising=False)
+    # made-up ratings: one an hour, by fifty members in turn, each a sitting of its own
+    ratings = spark.range(2_000).selectExpr(
+        "id % 50 AS user_id", "id AS movie_id", "3 AS rating",
+        "timestamp_seconds(id * 3600) AS rated_at")
+    found = sittings.sittings(ratings)
+    assert found.rdd.getNumPartitions() == 20
+    assert found.count() == 2_000
+
+
 def test_sittings_join_when_a_late_rating_fills_the_pause(spark):
     def rating(minutes, micros=0, user=1, stars=3):
         return (user, 7, stars, START + dt.timedelta(minutes=minutes, microseconds=micros))
