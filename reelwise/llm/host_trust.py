@@ -25,8 +25,9 @@ DAMPING = 0.85
 #: Scores are settled when no host can expect more than this on top of its score.
 SETTLED = 0.01
 
-#: Steps planned together before their result is written out.
-STEPS_AT_ONCE = 3
+#: Steps planned together before their result is written out. An even number, as scores may swing
+#: between a host and its domain.
+STEPS_AT_ONCE = 2
 
 #: Distrust in excess of trust, as a share of what a wholly blocked host has, that blocks a host.
 BLOCKED_FROM = 0.5
@@ -99,7 +100,7 @@ def host_scores(pages: DataFrame, links: DataFrame) -> DataFrame:
     degree = links.groupBy("kind", "shared_by").agg(F.count("*").alias("links"))
     links = links.join(degree, ["kind", "shared_by"]).drop("shared_by").checkpoint()
     start = seeds.select("kind", "host", F.col("seed").alias("score"))
-    scores, change = start, 1.0
+    scores, change, rounds = start, 1.0, 0
     # each step passes DAMPING of the last change on, so this much of it is still to come
     to_come = DAMPING ** STEPS_AT_ONCE / (1 - DAMPING ** STEPS_AT_ONCE)
     while change and change * to_come > SETTLED:
@@ -112,9 +113,17 @@ def host_scores(pages: DataFrame, links: DataFrame) -> DataFrame:
                               (F.col("score") / F.col("links") * DAMPING).alias("score")))
             scores = passed.union(start).groupBy("kind", "host").agg(F.sum("score").alias("score"))
         scores = scores.checkpoint()
-        change = (scores.union(before.withColumn("score", -F.col("score")))
-                  .groupBy("kind", "host").agg(F.sum("score").alias("change"))
-                  .agg(F.max("change")).first()[0])
+        moved = (scores.union(before.withColumn("score", -F.col("score")))
+                 .groupBy("kind", "host").agg(F.sum("score").alias("change")))
+        change = moved.agg(F.max(F.abs("change"))).first()[0]
+        rounds += 1
+        if rounds == 2 and change * to_come > SETTLED:
+            # Within a site the change only dwindles by the damping from here on, so all that is
+            # to come can be added at once. The steps after it put right what differs elsewhere;
+            # adding it again and again could keep them from settling.
+            ahead = moved.select("kind", "host", F.col("change") * to_come)
+            scores = (scores.union(ahead).groupBy("kind", "host")
+                      .agg(F.sum("score").alias("score")).checkpoint())
     return scores.groupBy("host").agg(*[
         F.sum(F.when(F.col("kind") == kind, F.col("score")).otherwise(0.0)).alias(kind)
         for kind in ("trust", "distrust", "company")]).select(

@@ -80,3 +80,19 @@ def test_host_scores_equal_the_solved_equations(spark):
     for n in range(count):
         assert abs(found[f"h{n}"].trust - trust[n]) < 2 * host_trust.SETTLED
         assert abs(found[f"h{n}"].distrust - distrust[n]) < 2 * host_trust.SETTLED
+
+
+def test_scores_within_a_site_settle_exactly_in_a_few_rounds(spark):
+    # made-up site: a domain and four hosts below it, one of them allowed
+    hosts = ["site.com", *(f"{name}.site.com" for name in "abcd")]
+    pages = spark.createDataFrame([(host, "allow" if host[0] == "a" else None) for host in hosts],
+                                  "host string, verdict string")
+    links = spark.createDataFrame([pair for host in hosts[1:] for pair in
+                                   ((host, hosts[0]), (hosts[0], host))],
+                                  "source string, target string")
+    found = {row.host: row.trust for row in host_trust.host_scores(pages, links).collect()}
+    passed = np.zeros((5, 5))
+    passed[0, 1:], passed[1:, 0] = 1, 1 / 4
+    start = np.array([0.0, 1, 0, 0, 0])
+    trust = np.linalg.solve(np.eye(5) - host_trust.DAMPING * passed, start)
+    assert np.allclose([found[host] for host in hosts], trust, atol=1e-9)
