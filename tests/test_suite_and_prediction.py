@@ -3,6 +3,8 @@ against held-out ratings."""
 
 import os
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -82,3 +84,38 @@ def test_ids_beyond_32_bits(spark):
         assert sorted(r[0] for r in ids.select(index).collect()) == list(range(size))
     model = recommend.fit_als(spark, train.checkpoint(), recommend.AlsSettings(max_iter=2))
     assert recommend.recommend_unseen(model, train, k=2).count() > 0
+
+
+def test_blocks_of_any_size_give_the_best_unrated_movies(spark):
+    # made-up ratings: member 0 rated all movies but two, the others a few
+    rows = [(u, m, float(1 + (u * m) % 5)) for u in range(30) for m in range(40)
+            if (m > 1 if u == 0 else (u + m) % 7 == 0)]
+    train = spark.createDataFrame(rows, "user_id INT, movie_id INT, rating FLOAT")
+    model = recommend.fit_als(spark, train, recommend.AlsSettings(rank=3, max_iter=2))
+    movies = {r.id: np.array(r.features) for r in model.itemFactors.collect()}
+    rated = {(u, m) for u, m, _ in rows}
+    members = {r.id: np.array(r.features) for r in model.userFactors.collect()}
+    want = {u: sorted((members[u] @ movies[m] for m in movies if (u, m) not in rated),
+                      reverse=True)[:4] for u in members}
+    for sizes in ({}, {"block_members": 7, "block_movies": 9}):
+        got = {}
+        best = recommend.recommend_unseen(model, train, 4, **sizes)
+        for r in best.orderBy("user_id", "rank").collect():
+            assert (r.user_id, r.movie_id) not in rated
+            assert r.predicted_rating == pytest.approx(members[r.user_id] @ movies[r.movie_id],
+                                                       abs=1e-4)
+            got.setdefault(r.user_id, []).append(r.predicted_rating)
+        assert got.keys() == want.keys() and len(got[0]) == 2
+        assert all(got[u] == pytest.approx(want[u], abs=1e-4) for u in want)
+
+
+def test_only_the_best_unrated_movies_leave_a_task():
+    # made-up block: one member rated 500 of 1,000 movies that are all predicted alike
+    movies = list(range(1000))
+    rows = pa.table({
+        "id": pa.array([5, *reversed(movies)], pa.int32()),
+        "features": pa.array([[1.0, 2.0]] * 1001, pa.list_(pa.float32())),
+        "seen": pa.array([movies[:500]] + [None] * 1000, pa.list_(pa.int32()))})
+    found = recommend.best_unseen_in_block(3)(rows)
+    assert found.to_pydict() == {"user_id": [5] * 3, "movie_id": [500, 501, 502],
+                                 "predicted_rating": [5.0] * 3}
