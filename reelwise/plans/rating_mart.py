@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reelwise.functions import text
 from reelwise.functions.time import utc_month
+from reelwise.operators.io import materialize
 from reelwise.plans.segments import MEMBER_SEGMENTS_SQL, member_segments
 from reelwise.session import join_path, new_work_dir
 from reelwise.sources.tables import RatingTables
@@ -23,15 +24,24 @@ MART_COLUMNS = ("user_id BIGINT, movie_id BIGINT, rating INT, rated_at TIMESTAMP
                 "genres ARRAY<STRING>")
 
 
-def mart_rows(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
+def member_labels(users: DataFrame) -> DataFrame:
+    """What the mart says about each member."""
+    return member_segments(users).join(users.select("user_id", "gender"), "user_id")
+
+
+def movie_details(movies: DataFrame) -> DataFrame:
+    """What the mart says about each movie."""
+    return movies.select("movie_id", "title", text.release_year("title").alias("release_year"),
+                         text.split_genres("genres").alias("genres"))
+
+
+def mart_rows(ratings: DataFrame, members: DataFrame, details: DataFrame) -> DataFrame:
     """One row per rating with its member's labels and its movie's details, null where unknown.
 
-    Both joins keep every rating. The genres of an unknown movie are an empty list.
+    Both joins keep every rating. The genres of an unknown movie are an empty list. Members come
+    first, so that ratings are still narrow when they are shuffled for them.
     """
-    members = member_segments(users).join(users.select("user_id", "gender"), "user_id")
-    details = movies.select("movie_id", "title", text.release_year("title").alias("release_year"),
-                            text.split_genres("genres").alias("genres"))
-    return (ratings.join(details, "movie_id", "left").join(members, "user_id", "left")
+    return (ratings.join(members, "user_id", "left").join(details, "movie_id", "left")
             .withColumn("genres", F.coalesce("genres", F.array().cast("array<string>"))))
 
 
@@ -48,6 +58,14 @@ def load_month(spark: SparkSession, table: str, month: dt.date, rows: DataFrame)
               f"SELECT {columns} FROM {{rows}}", rows=rows)
 
 
+def staged_months(spark: SparkSession, staged: str) -> list[dt.date]:
+    """The months that a folder partitioned by month holds, by its subfolders: no row is read."""
+    folders = spark._jvm.org.apache.hadoop.fs.Path(staged, "month=*")
+    found = folders.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(folders)
+    return sorted(dt.date.fromisoformat(status.getPath().getName().removeprefix("month="))
+                  for status in found)
+
+
 def run_rating_mart_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load every month that has ratings, the last one twice; returns the mart."""
     work = new_work_dir(spark, "rating_mart")
@@ -59,10 +77,13 @@ def run_rating_mart_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     ratings = spark.read.parquet(staged)
     table = f"rating_mart_{uuid.uuid4().hex[:8]}"
     create_mart(spark, table, join_path(work, "table"))
-    months = [row.month for row in ratings.select("month").distinct().orderBy("month").collect()]
+    months = staged_months(spark, staged)
+    # every month is joined with the same members and movies, so these are worked out once
+    members = materialize(member_labels(tables.users), join_path(work, "members"))
+    details = materialize(movie_details(tables.movies), join_path(work, "movies"))
     for month in months + months[-1:]:
         load_month(spark, table, month, mart_rows(ratings.where(F.col("month") == F.lit(month)),
-                                                  tables.users, tables.movies))
+                                                  members, details))
     return spark.table(table).drop("month")
 
 
