near_equal_titles: compare fewer pairs of titles in full

Symptom: Matching 60,000 typed titles with 40,000 catalog titles spent most of its CPU time in one join.
Evidence: That join took 158 of 206 JVM CPU seconds. It computed the edit distance for every pair that shares a few characters at about the same place, though in a small sample nine in ten such pairs are written in too different characters to be near.
Fix: The characters that a title uses are kept as bits in one number, and pairs that differ in more of them than slips can explain are left out before the edit distance is computed.
Effect: at 1 GB of input CPU 1351 -> 1092 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 108 -> 89 s, peak JVM execution memory of a task 461 -> 461 MB; at 6 GB of input CPU 4850 -> 3813 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 400 -> 314 s, peak JVM execution memory of a task 769 -> 769 MB; with hot keys, at 1 GB of input CPU 1069 -> 1101 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 84 -> 86 s, peak JVM execution memory of a task 461 -> 461 MB.

@@ -3,7 +3,8 @@
 Two titles are near when a tenth of the longer one's characters, or fewer, must change. A typed title
 is cut into one part more than that allows, so at least one part stands unchanged in a near catalog
 title, at almost the same place. Of each part the few characters that are rarest in the catalog are
-looked up, and only titles that hold them there are compared in full. No near title is missed.
+looked up, and only titles that hold them there and are written in almost the same characters are
+compared in full. No near title is missed.
 """
 
 from __future__ import annotations
@@ -19,6 +20,9 @@ CHARACTERS_PER_SLIP = 10
 #: Characters that are looked up, at most; short titles have shorter parts.
 GRAM = 6
 
+#: Characters are told apart by their remainder of this number, which differs for letters and digits.
+CHARACTER_KINDS = 39
+
 
 def typed_key(title: str) -> Column:
     """The title as it is compared: without outer blanks and case; null if nothing is left."""
@@ -30,6 +34,12 @@ def slips_allowed(typed_length: Column) -> Column:
     return F.floor(typed_length / (CHARACTERS_PER_SLIP - 1)).cast("int")
 
 
+def characters_used(title: str) -> Column:
+    """Which kinds of characters a title holds, one bit for each kind; none for null."""
+    return F.expr(f"coalesce(aggregate(split({title}, ''), 0L, (used, character) -> "
+                  f"used | shiftleft(1L, ascii(character) % {CHARACTER_KINDS})), 0L)")
+
+
 def near_titles(typed: DataFrame, known: DataFrame) -> DataFrame:
     """All pairs of a ``typed`` and a near ``known`` title, with their distance.
 
@@ -47,21 +57,26 @@ def near_titles(typed: DataFrame, known: DataFrame) -> DataFrame:
              .where(F.col("part") == F.expr(part_of.format("(at + width - 1)")))
              .withColumn("gram", F.expr("substring(typed, at + 1, width)")))
 
-    titles = known.select("known", F.length("known").alias("known_length"))
+    titles = known.select("known", F.length("known").alias("known_length"),
+                          characters_used("known").alias("known_used"))
     widths = F.when(F.col("known_length") <= 2 * GRAM + 1, F.sequence(F.lit(1), F.lit(2 * GRAM + 1))
                     ).otherwise(F.array(F.lit(GRAM)))
     places = (titles.select("*", F.explode(widths).alias("width")).where("width <= known_length")
               .select("*", F.explode(F.expr("sequence(0, known_length - width)")).alias("known_at"))
-              .select("known", "known_length", "known_at",
+              .select("known", "known_used", "known_at",
                       F.expr("substring(known, known_at + 1, width)").alias("gram")))
     frequency = places.groupBy("gram").agg(F.count(F.lit(1)).alias("uses"))
     rarest = (grams.join(frequency, "gram", "left").groupBy("typed", "typed_length", "slips", "part")
               .agg(F.min(F.struct(F.coalesce("uses", F.lit(0)).alias("uses"), "at", "gram"))
                    .alias("best")).where("best.uses > 0")
-              .select("typed", "typed_length", "slips", "best.at", "best.gram"))
+              .select("typed", "slips", "best.at", "best.gram",
+                      characters_used("typed").alias("typed_used")))
+    # a slip takes away one kind of character at most, and brings in one at most
     pairs = rarest.join(places, "gram").where(
-        "abs(known_at - at) <= slips AND abs(known_length - typed_length) <= slips")
-    most = F.floor(F.greatest("typed_length", "known_length") / CHARACTERS_PER_SLIP).cast("int")
+        "abs(known_at - at) <= slips AND bit_count(typed_used & ~known_used) <= slips "
+        "AND bit_count(known_used & ~typed_used) <= slips "
+        "AND abs(length(known) - length(typed)) <= slips")
+    most = F.floor(F.greatest(F.length("typed"), F.length("known")) / CHARACTERS_PER_SLIP).cast("int")
     return (pairs.select("typed", "known", most.alias("most")).distinct()
             .withColumn("distance", F.expr("levenshtein(typed, known, most)"))
             .where("distance >= 0").drop("most"))

@@ -3,7 +3,7 @@
 from random import Random
 
 from reelwise import schemas
-from reelwise.plans.typed_titles import match_typed_titles
+from reelwise.plans.typed_titles import match_typed_titles, near_titles
 
 
 def distance(a, b):
@@ -40,3 +40,18 @@ def test_no_near_title_is_missed(spark):
         near = [(d, n) for d, n in near if d <= max(len(text), len(sizes[n])) // 10]
         expected = min(near, default=(None, None))
         assert (row.distance, row.movie_id) == expected, row
+
+
+def test_only_titles_of_like_characters_are_compared_in_full(spark, capsys):
+    # made-up titles; "H" and "o" are of one kind, and one title holds a character beyond 16 bits
+    typed = ["silver harbor 7", "silver h\U0001f3acrbor", "midnight garden"]
+    known = ["silver harbor 1", "silver harbor", "midnight kitchen", "midnight gHrden"]
+    near = near_titles(spark.createDataFrame([(t,) for t in typed], "typed string"),
+                       spark.createDataFrame([(k,) for k in known], "known string"))
+    near.explain()
+    join = next(line for line in capsys.readouterr().out.splitlines()
+                if "Join" in line and "levenshtein" in line)
+    assert 0 < join.index("bit_count") < join.index("levenshtein")
+    assert sorted(map(tuple, near.collect())) == [
+        ("midnight garden", "midnight gHrden", 1), ("silver harbor 7", "silver harbor 1", 1),
+        ("silver h\U0001f3acrbor", "silver harbor", 1)]
